@@ -99,7 +99,8 @@ def check_columns(
     )
     return (
         counts.select(F.explode(entries).alias("e"))
-        .select(F.lit(table_name).alias("table_name"), "e.column_name", "e.rule", F.col("e.rows").cast("bigint"))
+        .select(F.lit(table_name).alias("table_name"), "e.column_name", "e.rule",
+                F.col("e.rows").cast("bigint").alias("rows"))
         .where(F.col("rows") > 0)
     )
 
@@ -146,8 +147,6 @@ def missing_value_profile(df: DataFrame, table_name: str, cols: Iterable[str]) -
         F.lit(table_name).alias("table_name"),
         "e.column_name",
         F.col("_rows").cast("bigint").alias("row_count"),
-        F.col("e.null_count").cast("bigint"),
-        F.col("e.empty_count").cast("bigint"),
-        F.col("e.none_count").cast("bigint"),
-        F.col("e.blank_count").cast("bigint"),
+        *[F.col(f"e.{c}").cast("bigint").alias(c)
+          for c in ("null_count", "empty_count", "none_count", "blank_count")],
     )
