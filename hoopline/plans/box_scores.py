@@ -28,6 +28,7 @@ from hoopline.operators.aggregates import count_duplicate_keys, duplicate_keys
 from hoopline.operators.cleaning import delete_matching
 from hoopline.operators.joins import keep_keys, orphan_keys
 from hoopline.operators.quality import check_made_le_attempted
+from hoopline.plans import sql_text
 from hoopline.plans.players import DEFAULT_AS_OF_YEAR, build_players
 from hoopline.schemas import (
     BOX_SCORE_COLUMNS,
@@ -176,3 +177,47 @@ def stat_text_to_integer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 BOX_SCORE_TEXT_COLUMNS = [c for c in BOX_SCORE_COLUMNS if c not in ("game_id", "team_id", "player_id")]
+
+
+# The same results stated in SQL over the raw tables, for comparison in tests.
+
+PLAYER_GAME_STATS_SQL = sql_text.with_ctes(sql_text.PLAYER_GAMES_CHAIN, "SELECT * FROM player_game_stats")
+
+_RAW_RULE_VALUE = "CASE k.column_name " + " ".join(
+    f"WHEN '{c}' THEN CAST(r.{c} AS VARCHAR)" for c in BOX_SCORE_COLUMNS) + " END"
+
+CORRECTED_BOX_SCORES_SQL = f"""
+SELECT * FROM game_details r
+WHERE NOT EXISTS (
+  SELECT 1 FROM corrections k
+  WHERE k.game_id = r.game_id AND k.player_id = r.player_id AND ({_RAW_RULE_VALUE}) = k.bad_value)
+"""
+
+ORPHAN_PLAYER_IDS_SQL = sql_text.with_ctes([sql_text.PLAYERS_CTE], """
+SELECT DISTINCT player_id FROM game_details
+WHERE player_id NOT IN (SELECT player_id FROM players)""")
+
+DUPLICATE_PLAYER_GAME_KEYS_SQL = sql_text.with_ctes([sql_text.UNIFIED_ROWS_CTE], """
+SELECT player_id, game_id, count(*) AS dup FROM unified_rows
+GROUP BY player_id, game_id HAVING count(*) > 1""")
+
+DUPLICATE_PLAYER_GAME_KEY_COUNT_SQL = sql_text.with_ctes([sql_text.UNIFIED_ROWS_CTE], """
+SELECT count(*) AS dup_keys FROM (
+  SELECT player_id, game_id FROM unified_rows GROUP BY player_id, game_id HAVING count(*) > 1)""")
+
+MADE_EXCEEDS_ATTEMPTED_SQL = sql_text.with_ctes(sql_text.PLAYER_GAMES_CHAIN, """
+SELECT * FROM player_game_stats WHERE fgm > fga OR fg3m > fg3a OR ftm > fta""")
+
+
+def _sanitized(c: str) -> str:
+    return f"replace(CASE WHEN {c} IS NULL OR {c} = '' THEN 'None' ELSE {c} END, '''', ' ') AS {c}"
+
+
+SANITIZED_BOX_SCORES_SQL = "SELECT " + ", ".join(
+    c if c in ("game_id", "team_id", "player_id") else _sanitized(c) for c in BOX_SCORE_COLUMNS
+) + ", ingested_at FROM game_details"
+
+MINUTES_NUMERIC_SQL = f"SELECT game_id, player_id, min, {sql_text.leading_num('min')} AS minutes FROM game_details"
+
+COUNTS_AS_INTEGERS_SQL = "SELECT game_id, player_id, " + ", ".join(
+    f"{sql_text.decimal_int(c)} AS {c}" for c in COUNT_COLUMNS) + " FROM game_details"

@@ -17,6 +17,7 @@ from hoopline.functions.numbers import decimal_to_int
 from hoopline.functions.text import null_if_empty, null_if_missing
 from hoopline.operators.aggregates import distinct_rows, most_repeated_keys, preview
 from hoopline.operators.joins import range_join
+from hoopline.plans import sql_text
 from hoopline.sources.tables import RawInputs
 
 GAME_TABLE_COLUMNS = ["game_id", "game_date_est", "home_team_id", "visitor_team_id", "pts_home",
@@ -135,3 +136,38 @@ def season_games_preview(spark: SparkSession, source_dir: str) -> DataFrame:
         where=F.col("season") == "2020",
         order=[F.asc("game_id"), F.asc_nulls_first("season_type")],
     )
+
+
+# The same results stated in SQL over the raw tables, for comparison in tests.
+
+LABELLED_GAMES_SQL = """
+SELECT g.game_id, TRY_CAST(g.game_date_est AS DATE) AS game_date, s.season, s.season_type
+FROM games g LEFT JOIN seasons s
+  ON TRY_CAST(g.game_date_est AS DATE) BETWEEN CAST(s.season_start AS DATE) AND CAST(s.season_end AS DATE)
+"""
+
+GAME_TABLE_SQL = sql_text.with_ctes([sql_text.GAME_TABLE_CTE], "SELECT * FROM game_table")
+
+CLEAN_TEAMS_SQL = """
+SELECT team_id, min_year, max_year, abbreviation, nickname, yearfounded, city, arena,
+       CASE WHEN arena_capacity = '' THEN NULL ELSE arena_capacity END AS arena_capacity,
+       owner, general_manager, head_coach, league_affiliation
+FROM teams
+"""
+
+CALENDAR_SQL = """
+SELECT season, season_type, CAST(season_start AS DATE) AS season_start,
+       CAST(season_end AS DATE) AS season_end,
+       coalesce(CAST(season_start AS DATE) <= CAST(season_end AS DATE), false) AS valid
+FROM seasons
+"""
+
+MOST_REPEATED_GAME_IDS_SQL = sql_text.with_ctes(
+    [sql_text.GAME_TABLE_CTE],
+    "SELECT game_id, count(*) AS dup FROM game_table GROUP BY game_id ORDER BY dup DESC, game_id LIMIT 5",
+)
+
+SEASON_2020_PREVIEW_SQL = sql_text.with_ctes(
+    [sql_text.GAME_TABLE_CTE],
+    "SELECT * FROM game_table WHERE season = '2020' ORDER BY game_id, season_type NULLS FIRST LIMIT 10",
+)

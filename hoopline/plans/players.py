@@ -16,6 +16,7 @@ from hoopline.functions.numbers import decimal_to_int, decimal_to_long
 from hoopline.functions.text import null_if_empty
 from hoopline.operators.cleaning import activity_status, career_span
 from hoopline.operators.joins import keep_keys
+from hoopline.plans import sql_text
 from hoopline.schemas import PROFILE_TEXT_FIELDS
 from hoopline.sources.tables import RawInputs
 
@@ -148,3 +149,21 @@ def player_profile_history(spark: SparkSession, source_dir: str, as_of_year: int
 def player_id_list_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The list of player ids to profile, repeats kept."""
     return RawInputs(spark, source_dir).player_ids.select(F.col("player_id").cast("bigint"))
+
+
+# The same results stated in SQL over the raw tables, for comparison in tests.
+
+PLAYER_DIMENSION_SQL = sql_text.with_ctes([sql_text.PLAYERS_CTE], "SELECT * FROM players")
+
+DECODED_RESPONSES_SQL = sql_text.with_ctes([sql_text.PLAYERS_CTE], """
+SELECT player_id, fetched_at, person_id, first_name, last_name, birthdate, school, country, height,
+       weight, jersey, position, from_year, to_year, draft_year, draft_round, draft_number
+FROM response_fields""")
+
+PROFILE_HISTORY_SQL = sql_text.with_ctes([sql_text.PLAYERS_CTE], """
+SELECT player_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY player_id ORDER BY fetched_at) AS valid_to,
+       from_year, to_year, CASE WHEN to_year = 2023 THEN 'active' ELSE 'retired' END AS status
+FROM (SELECT DISTINCT player_id, fetched_at, from_year, to_year FROM listed_responses)""")
+
+PLAYER_ID_LIST_SQL = "SELECT player_id FROM player_ids"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hoopline.functions.numbers import leading_number
 from hoopline.operators.aggregates import leaderboard, ratio_of_means, top_k_per_group, zero_filled_means
 from hoopline.operators.joins import fact_join, lookup_join
+from hoopline.plans import sql_text
 from hoopline.plans.box_scores import player_games_from
 from hoopline.plans.games import build_games, clean_teams
 from hoopline.schemas import SEASON_MEASURES, SEASON_PERCENTS, SEASON_STATS_COLUMNS
@@ -86,3 +87,25 @@ def team_scoring_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return best.select("team_id", "season", "season_type", (-F.col("b.neg_id")).alias("player_id"),
                        F.col("b.pts").alias("pts"))
+
+
+# The same results stated in SQL over the raw tables, for comparison in tests.
+
+SEASON_STATS_SQL = sql_text.with_ctes(sql_text.SEASON_STATS_CHAIN, "SELECT * FROM season_stats")
+
+SCORING_LEADERBOARD_SQL = sql_text.with_ctes(sql_text.SEASON_STATS_CHAIN, """
+SELECT * FROM season_stats WHERE season IN ('2020', '2021')
+ORDER BY pts DESC, player_id, season, season_type NULLS FIRST, team_id NULLS FIRST LIMIT 20""")
+
+SEASON_TYPE_LEADERBOARDS_SQL = sql_text.with_ctes(sql_text.SEASON_STATS_CHAIN, """
+SELECT season, season_type, CAST(rank AS INTEGER) AS rank, player_id, team_id, pts FROM (
+  SELECT *, row_number() OVER (PARTITION BY season, season_type
+                               ORDER BY pts DESC, player_id, team_id NULLS FIRST) AS rank
+  FROM season_stats WHERE season IS NOT NULL)
+WHERE rank <= 10""")
+
+TEAM_SCORING_LEADERS_SQL = sql_text.with_ctes(sql_text.SEASON_STATS_CHAIN, """
+SELECT team_id, season, season_type, player_id, pts FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_id, season, season_type ORDER BY pts DESC, player_id) AS rn
+  FROM season_stats WHERE season IS NOT NULL)
+WHERE rn = 1""")

@@ -183,3 +183,24 @@ SEASON_STATS_CHAIN = [GAME_TABLE_CTE, *PLAYER_GAMES_CHAIN, SEASON_STATS_CTE]
 def with_ctes(ctes: list[str], select: str) -> str:
     """A statement ``WITH <ctes> <select>``."""
     return "WITH " + ",".join(ctes) + "\n" + select
+
+ROWS_WITH_PERIODS_CTE = """
+rows_with_periods AS (
+  SELECT p.*, gt.season, gt.season_type
+  FROM player_game_stats p
+  LEFT JOIN (SELECT game_id, season, season_type FROM game_table) gt ON p.game_id = gt.game_id
+)"""
+
+GAME_DATES_CTE = """
+game_dates AS (SELECT game_id, min(game_date_est) AS game_date FROM game_table GROUP BY game_id)"""
+
+# Clean rows with periods attached, on top of the game table.
+PERIOD_ROWS_CHAIN = [GAME_TABLE_CTE, *PLAYER_GAMES_CHAIN, ROWS_WITH_PERIODS_CTE]
+# Clean rows and the earliest date of every game.
+DATED_CHAIN = [GAME_TABLE_CTE, *PLAYER_GAMES_CHAIN, GAME_DATES_CTE]
+
+SCORED_GAMES_CTE = """
+scored_games AS (
+  SELECT DISTINCT game_id, game_date_est, home_team_id, visitor_team_id, pts_home, pts_away
+  FROM game_table WHERE pts_home IS NOT NULL AND pts_away IS NOT NULL
+)"""
