@@ -17,8 +17,6 @@ from hoopline.functions.text import _col
 # decimal part (or a bare decimal part), and an optional exponent.
 LEADING_NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
-# A whole text that is one decimal number, surrounded by optional blanks.
-DECIMAL_TEXT_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*$"
 
 
 def leading_number(c: Column | str) -> Column:
@@ -33,22 +31,24 @@ def leading_number(c: Column | str) -> Column:
     return F.when(c.isNotNull(), F.coalesce(F.nullif(digits, F.lit("")).try_cast("double"), F.lit(0.0)))
 
 
+def _plain_decimal(c: Column) -> Column:
+    """The text as a decimal, NULL unless it is one plain decimal number (no exponent)."""
+    return F.when(~(c.contains("e") | c.contains("E")), c.try_cast("decimal(38,9)"))
+
+
 def decimal_to_int(c: Column | str) -> Column:
     """A text that is one decimal number as an integer, rounded half away from zero.
 
-    ``'20.0'`` gives 20 and ``'-7.0'`` gives -7.  NULL, ``''``, ``'None'`` and
-    any other text that is not a plain decimal number give NULL.
+    ``'20.0'`` gives 20 and ``'-7.0'`` gives -7; surrounding white space is
+    ignored.  NULL, ``''``, ``'None'`` and any other text that is not a
+    plain decimal number (``'1e3'``, ``'NaN'``, ``'1,000'``) give NULL.
     """
-    c = _col(c)
-    digits = F.regexp_extract(c, DECIMAL_TEXT_PATTERN, 1)
-    return F.round(F.nullif(digits, F.lit("")).try_cast("decimal(38,9)"), 0).try_cast("int")
+    return F.round(_plain_decimal(_col(c)), 0).try_cast("int")
 
 
 def decimal_to_long(c: Column | str) -> Column:
     """Like :func:`decimal_to_int`, for 64-bit values such as ids held as text."""
-    c = _col(c)
-    digits = F.regexp_extract(c, DECIMAL_TEXT_PATTERN, 1)
-    return F.round(F.nullif(digits, F.lit("")).try_cast("decimal(38,9)"), 0).try_cast("bigint")
+    return F.round(_plain_decimal(_col(c)), 0).try_cast("bigint")
 
 
 def leading_digits(c: Column | str) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.text import null_if_missing, sentinel_fill, strip_apostrophes
-from hoopline.session import broadcast_if_small
 
 
 def project(df: DataFrame, mapping: Mapping[str, Column | str] | Iterable[str]) -> DataFrame:
@@ -69,14 +68,15 @@ def delete_matching(
     A row goes when a rule has its key values and the row's column named by
     the rule holds exactly ``bad_value`` as text.  A row whose named column is
     NULL is kept, as a DELETE keeps rows whose predicate is NULL; stale rules
-    delete nothing.  The rule table joins by broadcast when its size allows,
-    else by a shuffle on the keys.
+    delete nothing.  The rule table grows with the data, so no broadcast is
+    forced: Spark broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides
+    on the keys.
     """
     value_columns = list(value_columns)
     r = rules.select(*[F.col(k).alias(f"_rule_{k}") for k in keys],
                      F.col(column_name).alias("_rule_column"),
                      F.col(bad_value).alias("_rule_value"))
-    r = broadcast_if_small(r)
     cond = [F.col(k) == F.col(f"_rule_{k}") for k in keys]
     cond.append(rule_value(value_columns, F.col("_rule_column")) == F.col("_rule_value"))
     out = df.join(r, on=_and_all(cond), how="left_anti")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.session import broadcast_if_small, ensure_checkpoint_dir
+from hoopline.session import ensure_checkpoint_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
     ranks = _checkpoint(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
-    trans_b = broadcast_if_small(trans)
+    trans_b = trans
 
     def dangling_mass(df: DataFrame) -> float:
         return float(df.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0)

@@ -49,7 +49,10 @@ def range_join(
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: str, cols: list[str]) -> DataFrame:
-    """Left equi-join to a small dimension, adding ``cols`` (NULL when absent)."""
+    """Left equi-join to a small dimension, adding ``cols`` (NULL when absent).
+
+    The dimension is broadcast only after a bounded count shows it is small.
+    """
     right = broadcast_if_small(dim.select(on, *cols))
     return df.join(right, on, "left")
 
@@ -69,12 +72,17 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Keeps only child rows whose key is present in the parent."""
     parents = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    return child.join(broadcast_if_small(parents), key, "left_semi")
+    return child.join(parents, key, "left_semi")
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` appears in ``keys`` (a semi join)."""
-    return df.join(broadcast_if_small(keys.select(key).distinct()), key, "left_semi")
+    """Rows of ``df`` whose ``key`` appears in ``keys`` (a semi join).
+
+    The key set grows with the data, so Spark picks the strategy from its
+    measured size (a broadcast under the threshold, else a shuffle join,
+    which adaptive execution splits when one key is hot).
+    """
+    return df.join(keys.select(key).distinct(), key, "left_semi")
 
 
 def enrich_by_key(ids: DataFrame, payloads: DataFrame, key: str) -> DataFrame:

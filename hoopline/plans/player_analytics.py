@@ -214,7 +214,7 @@ def did_not_play(details: DataFrame) -> DataFrame:
 
 def late_arrivals(details: DataFrame, games: DataFrame, max_days: int = 7) -> DataFrame:
     """Per game: rows that arrived more than ``max_days`` after the game date, and the longest delay."""
-    dates = broadcast_if_small(feed_game_dates(games))
+    dates = feed_game_dates(games)
     rows = details.select("game_id", "ingested_at").join(dates, "game_id", "inner")
     delay = hours_after_midnight_utc("ingested_at", "game_date")
     agg = rows.groupBy("game_id").agg(
@@ -225,8 +225,8 @@ def late_arrivals(details: DataFrame, games: DataFrame, max_days: int = 7) -> Da
 def quarantine(details: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     """Every raw row with the first reason that rejects it, or NULL when it is accepted."""
     def marker(df: DataFrame, key: str, name: str) -> DataFrame:
-        return broadcast_if_small(df.select(key).where(F.col(key).isNotNull()).distinct()
-                                  .withColumn(name, F.lit(True)))
+        keys = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
+        return broadcast_if_small(keys) if key == "team_id" else keys
 
     rows = details.select("game_id", "player_id", "team_id", "ingested_at", "min", "fgm", "fga",
                           "fg3m", "fg3a", "ftm", "fta")

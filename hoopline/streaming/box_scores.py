@@ -86,7 +86,7 @@ def daily_points_stream(feed: DataFrame, games: DataFrame, allowance_days: int =
     after the game date are dropped; exact copies count once (their state
     expires with the arrival-time watermark).
     """
-    dates = broadcast_if_small(feed_game_dates(games))
+    dates = feed_game_dates(games)
     rows = feed.withWatermark("ingested_at", "1 day").dropDuplicates([*BOX_SCORE_COLUMNS, "ingested_at"])
     rows = rows.join(dates, "game_id", "inner")
     on_time = (epoch_seconds("ingested_at") - midnight_utc_seconds("game_date")) <= allowance_days * SECONDS_PER_DAY
@@ -99,7 +99,7 @@ def daily_points_stream(feed: DataFrame, games: DataFrame, allowance_days: int =
 
 def hourly_ingest_stream(feed: DataFrame, games: DataFrame, late_hours: int = 48) -> DataFrame:
     """Rows and late rows per arrival hour and game; hour state expires with the watermark."""
-    dates = broadcast_if_small(feed_game_dates(games))
+    dates = feed_game_dates(games)
     rows = feed.withWatermark("ingested_at", "1 day").join(dates, "game_id", "left")
     late = (epoch_seconds("ingested_at") - midnight_utc_seconds("game_date")) > late_hours * 3600
     return rows.groupBy(F.window("ingested_at", "1 hour").alias("w"), "game_id").agg(
