@@ -44,6 +44,17 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes a table that several passes will read to the shared checkpoint folder.
+
+    Iterative estimators read their training table once per pass; a reliable
+    checkpoint computes it once, cuts its lineage, and survives the loss of
+    an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Points ``SparkContext`` checkpoints at the shared folder when the conf names one."""
     path = spark.conf.get("spark.checkpoint.dir", None)
