@@ -48,6 +48,25 @@ def has_first_row(result_set: Column) -> Column:
     return F.coalesce(F.size(result_set["rowSet"]) > 0, F.lit(False))
 
 
+def paired_fields(result_set: Column) -> Column:
+    """The first row of a result set as ``struct<names, values>``, reversed and cut to equal length.
+
+    Computing this once per row lets every field lookup be one
+    ``array_position`` (see :func:`field_of_pairs`).
+    """
+    headers = result_set["headers"]
+    values = F.try_element_at(result_set["rowSet"], F.lit(1))
+    n = F.least(F.size(headers), F.size(values))
+    return F.struct(F.reverse(F.slice(headers, 1, n)).alias("names"),
+                    F.reverse(F.slice(values, 1, n)).alias("values"))
+
+
+def field_of_pairs(pairs: Column, name: str) -> Column:
+    """The value named ``name`` in :func:`paired_fields` (the last one when a name repeats)."""
+    position = F.array_position(pairs["names"], F.lit(name))
+    return F.when(position > 0, F.try_element_at(pairs["values"], position.cast("int")))
+
+
 def field_by_header(result_set: Column, name: str) -> Column:
     """The value named ``name`` in the first row of a result set.
 

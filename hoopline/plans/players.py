@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopline.functions.dates import reference_year
-from hoopline.functions.documents import field_by_header, first_result_set, has_first_row, parse_result_sets
+from hoopline.functions.documents import field_of_pairs, first_result_set, has_first_row, paired_fields, parse_result_sets
 from hoopline.functions.numbers import decimal_to_int, decimal_to_long
 from hoopline.functions.text import null_if_empty
 from hoopline.operators.cleaning import activity_status, career_span
@@ -37,15 +37,19 @@ def decode_responses(responses: DataFrame, keep_unusable: bool = False) -> DataF
     ``keep_unusable`` is set.  A field that is absent, JSON null or ``''``
     is NULL.
     """
-    rs = first_result_set(parse_result_sets(F.col("payload")))
-    decoded = responses.select(
+    parsed = responses.select(
+        "player_id", "fetched_at", first_result_set(parse_result_sets(F.col("payload"))).alias("rs"))
+    paired = parsed.select("player_id", "fetched_at", has_first_row(F.col("rs")).alias("usable"),
+                           paired_fields(F.col("rs")).alias("p"))
+    p = F.col("p")
+    decoded = paired.select(
         "player_id",
         "fetched_at",
-        has_first_row(rs).alias("usable"),
-        *[null_if_empty(field_by_header(rs, f.upper())).alias(f) for f in DECODED_TEXT_FIELDS],
-        null_if_empty(field_by_header(rs, "PERSON_ID")).alias("_person_id"),
-        null_if_empty(field_by_header(rs, "FROM_YEAR")).alias("_from_year"),
-        null_if_empty(field_by_header(rs, "TO_YEAR")).alias("_to_year"),
+        "usable",
+        *[null_if_empty(field_of_pairs(p, f.upper())).alias(f) for f in DECODED_TEXT_FIELDS],
+        null_if_empty(field_of_pairs(p, "PERSON_ID")).alias("_person_id"),
+        null_if_empty(field_of_pairs(p, "FROM_YEAR")).alias("_from_year"),
+        null_if_empty(field_of_pairs(p, "TO_YEAR")).alias("_to_year"),
     )
     decoded = decoded.select(
         "player_id",
