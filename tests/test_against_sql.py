@@ -11,7 +11,9 @@ from hoopline.plans import (
     player_analytics,
     player_analytics_sql,
     players,
+    schedule,
     season_stats,
+    shooting,
     team_analytics,
     team_analytics_sql,
     validation,
@@ -73,6 +75,8 @@ CASES = [
     (player_analytics.scoring_streaks, player_analytics_sql.STREAKS_SQL),
     (player_analytics.rolling_ten_game_scoring, player_analytics_sql.ROLLING_SQL),
     (player_analytics.draft_class_scoring, player_analytics_sql.DRAFT_CLASS_SQL),
+    (shooting.player_shooting_efficiency, shooting.SHOOTING_EFFICIENCY_SQL),
+    (schedule.team_rest_days_win_rate, schedule.HOME_REST_WIN_RATE_SQL),
 ]
 
 
