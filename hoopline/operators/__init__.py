@@ -1,0 +1 @@
+"""Generic DataFrame operators: cleaning, joins, aggregates, checks, graphs and ratings."""
