@@ -11,6 +11,7 @@ from hoopline.plans import (
     player_analytics,
     player_analytics_sql,
     players,
+    plus_minus,
     schedule,
     season_stats,
     shooting,
@@ -77,6 +78,7 @@ CASES = [
     (player_analytics.draft_class_scoring, player_analytics_sql.DRAFT_CLASS_SQL),
     (shooting.player_shooting_efficiency, shooting.SHOOTING_EFFICIENCY_SQL),
     (schedule.team_rest_days_win_rate, schedule.HOME_REST_WIN_RATE_SQL),
+    (plus_minus.player_plus_minus_leaders, plus_minus.PLUS_MINUS_LEADERS_SQL),
 ]
 
 
