@@ -22,7 +22,7 @@ from hoopline.functions.numbers import round_half_even
 from hoopline.plans.box_scores import clean_rows, typed_rows
 from hoopline.plans.games import feed_game_dates
 from hoopline.schemas import BOX_SCORE_COLUMNS, PLAYER_GAME_COLUMNS, SEASON_MEASURES, SEASON_PERCENTS, SEASON_STATS_COLUMNS
-from hoopline.streaming.sinks import read_latest, run_available, start_append, start_changes
+from hoopline.streaming.sinks import read_latest, start_append, start_changes
 
 SEASON_KEYS = ["player_id", "season", "season_type", "team_id", "abbreviation"]
 
