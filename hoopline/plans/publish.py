@@ -64,7 +64,8 @@ def load_staging(spark: SparkSession, raw: RawInputs, ns: Namespace, run_id: str
                  progress: Progress | None = None) -> dict[str, dict]:
     """Writes the four feeds unchanged as staging tables of this run and registers them.
 
-    Returns the catalog entries written for them.
+    Staging tables are listed as ``staging_<feed>``, so they never replace a
+    published table of the same name.  Returns their entries by feed name.
     """
     entries = {}
     for name, (schema, keep_arrival) in STAGED_FEEDS.items():
@@ -73,10 +74,15 @@ def load_staging(spark: SparkSession, raw: RawInputs, ns: Namespace, run_id: str
         if progress:
             progress("staged", name)
     current = {n: e for n, e in ns.entries().items() if e["kind"] != STAGING}
-    ns.commit({**current, **entries}, run_id)
+    ns.commit({**current, **{staging_name(n): e for n, e in entries.items()}}, run_id)
     return entries
 
 
+def staging_name(feed: str) -> str:
+    """The namespace name of a staged feed, apart from the final table of the same feed."""
+    return f"staging_{feed}"
+
+
 def staged_row_counts(spark: SparkSession, entries: dict[str, dict]) -> DataFrame:
     """``table_name, row_count`` of staged feeds (counts come from Parquet footers)."""
     rows = [(n, spark.read.parquet(entries[n]["location"]).count()) for n in STAGED_FEEDS]
