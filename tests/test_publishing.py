@@ -70,3 +70,32 @@ def test_clean_load_publishes_and_a_dirty_one_changes_nothing(spark):
     again = {r["table_name"]: r for r in publish_all_tables(spark, clean, warehouse).collect()}
     assert all(r["published"] for r in again.values())
     assert {t: sorted(map(tuple, ns.read(t).collect()), key=repr) for t in ns.tables()} == before
+
+
+def test_reset_leaves_exactly_the_six_tables_and_a_stopped_run_changes_nothing(spark):
+    from hoopline.plans.publish import namespace_reset_and_cleanup
+
+    clean = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
+    _write_raw(spark, clean)
+    names = sorted(r["table_name"] for r in namespace_reset_and_cleanup(spark, clean, warehouse).collect())
+    assert names == sorted(["teams", "seasons", "players", "games", "player_game_stats", "season_stats"])
+    ns = Namespace(spark, warehouse)
+    before = {t: sorted(map(tuple, ns.read(t).collect()), key=repr) for t in names}
+
+    class Stop(Exception):
+        pass
+
+    def stop(step, table):
+        if step == "written" and table == "games":
+            raise Stop()
+
+    try:
+        publish_all_tables(spark, clean, warehouse, progress=stop)
+    except Stop:
+        pass
+    assert {t: sorted(map(tuple, ns.read(t).collect()), key=repr) for t in names} == before
+    rerun = publish_all_tables(spark, clean, warehouse).collect()
+    assert all(r["published"] for r in rerun)
+    assert ns.tables() == names
+    assert {t: sorted(map(tuple, ns.read(t).collect()), key=repr) for t in names} == before
