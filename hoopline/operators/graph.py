@@ -19,36 +19,65 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def group_components(memberships: DataFrame, node: str, group: list[str], max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected graph given by its edges.
+
+    Alternates two steps until the edges stop changing.  The first links the
+    larger neighbours of every node to its smallest neighbour, the second
+    links the smaller ones; together they turn each component into a star
+    around its smallest node, in a number of rounds that grows with the
+    logarithm of the longest chain.  Returns ``node, component`` for every
+    node that has an edge, ``component`` being the smallest node reachable.
+    Rows with a NULL end are left out; loops keep their node.
+    """
+    given = (edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
+             .where(F.col("u").isNotNull() & F.col("v").isNotNull()))
+    nodes = given.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    links = _checkpoint(given.where("u <> v").select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    before = None
+    while (state := _edge_state(links)) != before:
+        before = state
+        links = _checkpoint(_link_smaller(_link_larger(links)))
+    return (nodes.join(links.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left")
+            .select("node", F.coalesce("root", "node").alias("component")))
+
+
+def _edge_state(links: DataFrame) -> tuple[int, int | None]:
+    """The number of edges and a hash of the set of them."""
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+    return row[0], row[1]
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Links each node's larger neighbours to the smallest of its neighbours and itself."""
+    both = links.union(links.select("v", "u"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Links each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(smallest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def group_components(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
     """Connected components of nodes linked by sharing a group.
 
     ``memberships`` holds ``node`` and the ``group`` columns; two nodes are
-    linked when they share a group.  The graph is kept bipartite (node to
-    group), so a group of k nodes costs k edges, never k * k pairs.  Labels
-    are minimum node ids, spread by alternating group and node minimums,
-    with a pointer-jumping step (a label takes its own label's label) that
-    shortens long chains.  Returns ``node, component_id, component_size``
-    where ``component_id`` is the smallest node id of the component.
+    linked when they share a group.  Every member is linked to the smallest
+    member of its group, so a group of k nodes costs k edges, never k * k
+    pairs.  Returns ``node, component_id, component_size`` where
+    ``component_id`` is the smallest node id of the component.
     """
-    edges = _checkpoint(memberships.select(F.col(node).alias("n"), F.struct(*group).alias("g")).distinct())
-    labels = _checkpoint(edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        spread = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        step = labels.join(spread, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        hop = step.select(F.col("n").alias("_n"), F.col("label").alias("_l"))
-        jumped = step.join(hop, step["label"] == hop["_n"], "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component_id"), "component_size")
+    members = memberships.select(F.col(node).alias("n"), F.struct(*group).alias("g")).distinct()
+    smallest = members.groupBy("g").agg(F.min("n").alias("m"))
+    labels = _checkpoint(connected_components(members.join(smallest, "g"), "n", "m"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias(node), F.col("component").alias("component_id"), "component_size")
 
 
 def pagerank(
