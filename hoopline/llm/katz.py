@@ -46,6 +46,11 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
+def pack_rising(values: np.ndarray) -> bytes:
+    """An array that mostly rises in small steps, packed as its steps."""
+    return pack(np.diff(values, prepend=0))
+
+
 def tokens(text: str | None) -> list[bytes]:
     """The words between white space, A-Z in lower case, and one end."""
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
@@ -69,35 +74,37 @@ def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= CUTOFF, factors[np.minimum(counts, CUTOFF)], 1.0)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    part, made = TaskContext.get().partitionId(), 0
-
-    def empty() -> tuple:
-        index: defaultdict[bytes, int] = defaultdict()
-        index.default_factory = index.__len__
-        return index, array("q"), [], [], []
-
-    def row(index, codes, ids, held, lengths) -> pd.DataFrame:
-        words = np.array([xxhash.xxh64_intdigest(w) for w in index], np.uint64).view(np.int64)
-        coded = np.frombuffer(codes, np.int64)
-        learnt = np.bincount(coded[np.repeat(~np.array(held), lengths)], minlength=len(words))
-        return pd.DataFrame({"chunk": [f"{part}-{made}"], "doc_ids": [ids], "held": [held], "lengths": [lengths],
-                             "codes": [pack(coded)], "words": [pack(words)], "learnt": [pack(learnt)]})
-
-    index, codes, ids, held, lengths = empty()
-    for batch in batches:
-        for doc_id, text, out in zip(batch["doc_id"], batch["text"], batch["held_out"]):
-            found = tokens(text)
-            codes.extend(map(index.__getitem__, found))
-            ids.append(None if pd.isna(doc_id) else int(doc_id))
-            held.append(bool(out))
-            lengths.append(len(found))
-            if len(codes) >= CHUNK_TOKENS:
-                yield row(index, codes, ids, held, lengths)
-                made += 1
-                index, codes, ids, held, lengths = empty()
-    if ids:
-        yield row(index, codes, ids, held, lengths)
+def _chunks(chunk_tokens: int):
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, made = TaskContext.get().partitionId(), 0
+
+        def empty() -> tuple:
+            index: defaultdict[bytes, int] = defaultdict()
+            index.default_factory = index.__len__
+            return index, array("q"), [], [], []
+
+        def row(index, codes, ids, held, lengths) -> pd.DataFrame:
+            words = np.array([xxhash.xxh64_intdigest(w) for w in index], np.uint64).view(np.int64)
+            coded = np.frombuffer(codes, np.int64)
+            learnt = np.bincount(coded[np.repeat(~np.array(held), lengths)], minlength=len(words))
+            return pd.DataFrame({"chunk": [f"{part}-{made}"], "doc_ids": [ids], "held": [held], "lengths": [lengths],
+                                 "codes": [pack(coded)], "words": [pack(words)], "learnt": [pack(learnt)]})
+
+        index, codes, ids, held, lengths = empty()
+        for batch in batches:
+            for doc_id, text, out in zip(batch["doc_id"], batch["text"], batch["held_out"]):
+                found = tokens(text)
+                codes.extend(map(index.__getitem__, found))
+                ids.append(None if pd.isna(doc_id) else int(doc_id))
+                held.append(bool(out))
+                lengths.append(len(found))
+                if len(codes) >= chunk_tokens:
+                    yield row(index, codes, ids, held, lengths)
+                    made += 1
+                    index, codes, ids, held, lengths = empty()
+        if ids:
+            yield row(index, codes, ids, held, lengths)
+    return cut
 
 
 def _dealt_words(buckets: int):
@@ -130,7 +137,7 @@ def _counted_words(buckets: int):
     return count
 
 
-def _dealt_tokens(buckets: int):
+def _dealt_tokens(buckets: int, split_tokens: int):
     """Sends each token, with its history, to a bucket; ``sent`` is packed by column."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,11 +157,12 @@ def _dealt_tokens(buckets: int):
                 history[first], often[first] = START, np.iinfo(np.int64).max
                 doc = np.repeat(np.arange(len(lengths)) * 2 + np.asarray(r.held), lengths)
                 # The start of a text is as frequent as texts are; it is split as much as the most frequent words.
-                parts = np.where(history == START, 16, 1 + often // SPLIT_TOKENS)
+                parts = np.where(history == START, 16, 1 + often // split_tokens)
                 to = (history * 0x9E3779B1 + word % parts * 0x85EBCA6B >> 7) % buckets
                 order = np.lexsort((word, history, to))
                 cuts = np.searchsorted(to[order], np.arange(buckets + 1))
-                rows = [(r.chunk, b, *(pack(x[order[i:j]]) for x in (history, word, count, doc, parts)))
+                rows = [(r.chunk, b, pack_rising(history[order[i:j]]), pack_rising(word[order[i:j]]),
+                         *(pack(x[order[i:j]]) for x in (count, doc, parts)))
                         for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
                 yield pd.DataFrame(rows, columns=["chunk", "bucket", "history", "word", "count", "doc", "parts"])
     return deal
@@ -162,8 +170,8 @@ def _dealt_tokens(buckets: int):
 
 def _pairs(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """For the tokens of a bucket: their pair; for its pairs: history, count, the word's count and if the history is split."""
-    history, word, count, doc, parts = (np.concatenate([unpack(x) for x in rows[c]])
-                                        for c in ("history", "word", "count", "doc", "parts"))
+    history, word = (np.concatenate([np.cumsum(unpack(x)) for x in rows[c]]) for c in ("history", "word"))
+    count, doc, parts = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("count", "doc", "parts"))
     order = np.lexsort((word, history))
     h, w = history[order], word[order]
     new = np.append(True, (h[1:] != h[:-1]) | (w[1:] != w[:-1]))
@@ -195,7 +203,8 @@ class _Unigrams:
         return np.where(counts > 0, _discounted(counts, self.factors) / self.total, self.unknown)
 
 
-def score(documents: DataFrame, held_out: Column) -> DataFrame:
+def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKENS,
+          split_tokens: int = SPLIT_TOKENS) -> DataFrame:
     """Scores every whole text with a model learnt from those that are not held out.
 
     Returns a row per row of ``documents`` (``doc_id, text``): ``doc_id,
@@ -203,10 +212,11 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     ``train_tokens``, ``base_score`` (single words with one added to each
     count) and ``score`` (the model), both log10.  A missing text is an empty
     one, which is one token: its end.  Without texts to learn from every
-    token is unknown.
+    token is unknown.  ``chunk_tokens`` bounds what one row holds beyond a
+    single text, ``split_tokens`` is how often a history may occur unsplit.
     """
     chunks = materialize(documents.select("doc_id", "text", held_out.alias("held_out")).mapInPandas(
-        _chunks, "chunk string, doc_ids array<bigint>, held array<boolean>, lengths array<int>, "
+        _chunks(chunk_tokens), "chunk string, doc_ids array<bigint>, held array<boolean>, lengths array<int>, "
                  "codes binary, words binary, learnt binary"))
     buckets = max(8, chunks.count())
     answers = materialize(
@@ -223,7 +233,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     answered = chunks.join(answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "numbers", "counts")).alias("answers")), "chunk")
     packed = ", ".join(f"{c} binary" for c in ("history", "word", "count", "doc", "parts"))
     sent = answered.select("chunk", "held", "lengths", "codes", "words", "answers").mapInPandas(
-        _dealt_tokens(buckets), f"chunk string, bucket int, {packed}")
+        _dealt_tokens(buckets, split_tokens), f"chunk string, bucket int, {packed}")
     table = (sent.groupBy("bucket").agg(F.collect_list(F.struct("chunk", "history", "word", "count", "doc", "parts")).alias("sent"))
              .persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -259,34 +269,27 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
                 often = sums[:, CUTOFF + 1] + (seen_mass >= sums[:, CUTOFF + 1])  # leave something for unseen words
                 backoff = (1 - seen_mass / often) / (1 - sums[:, CUTOFF + 2])
                 found = np.log10(np.where(counts > 0, _discounted(counts, factors) / often[number], backoff[number] * single))
-                sizes = [len(unpack(d)) for d in rows["doc"]]
-                for chunk, docs, values in zip(rows["chunk"], np.split(doc // 2, np.cumsum(sizes)[:-1]),
-                                               np.split(found[pair], np.cumsum(sizes)[:-1])):
+                single = np.log10(own + 1)
+                cuts = np.cumsum([len(unpack(d)) for d in rows["doc"]])[:-1]
+                for chunk, docs, pairs in zip(rows["chunk"], np.split(doc // 2, cuts), np.split(pair, cuts)):
                     which, at = np.unique(docs, return_inverse=True)
-                    yield pd.DataFrame({"chunk": [chunk], "docs": [which], "sums": [np.bincount(at, values)]})
+                    yield pd.DataFrame({"chunk": [chunk], "docs": [which], "known": [np.bincount(at, own[pairs] > 0)],
+                                        "single": [np.bincount(at, single[pairs])], "sums": [np.bincount(at, found[pairs])]})
 
     def finished(key: tuple, own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for r in own.itertuples():
-            words = unpack(r.words)
-            counts = np.zeros_like(words)
-            to = words.view(np.uint64) % np.uint64(buckets)
-            order = np.argsort(to, kind="stable")
-            cuts = np.searchsorted(to[order], np.arange(buckets + 1))
-            for a in r.answers:
-                counts[order[cuts[a["bucket"]]:cuts[a["bucket"] + 1]]] = unpack(a["counts"])
-            count, lengths = counts[unpack(r.codes)], np.asarray(r.lengths, np.int64)
-            first = np.cumsum(lengths) - lengths
-            values = np.zeros(len(lengths))
-            for docs, sums in zip(parts["docs"], parts["sums"]):
-                values[np.asarray(docs)] += sums
-            out.append(pd.DataFrame({
-                "doc_id": pd.array(r.doc_ids, "Int64"), "held_out": r.held, "n_tokens": lengths,
-                "n_known": np.add.reduceat(count > 0, first, dtype=np.int64), "train_tokens": total,
-                "base_score": np.add.reduceat(np.log10((count + 1) / (total + distinct + 1)), first), "score": values}))
-        return pd.concat(out)
-
-    return answered.groupBy("chunk").cogroup(table.mapInPandas(
-        scored, "chunk string, docs array<int>, sums array<double>").groupBy("chunk")).applyInPandas(
+        lengths = np.asarray(own["lengths"].iloc[0], np.int64)
+        sums = {c: np.zeros(len(lengths)) for c in ("known", "single", "sums")}
+        for name, total_of in sums.items():
+            for docs, values in zip(parts["docs"], parts[name]):
+                total_of[np.asarray(docs)] += values
+        return pd.DataFrame({
+            "doc_id": pd.array(own["doc_ids"].iloc[0], "Int64"), "held_out": own["held"].iloc[0], "n_tokens": lengths,
+            "n_known": sums["known"].astype(np.int64), "train_tokens": total,
+            "base_score": sums["single"] - lengths * np.log10(total + distinct + 1), "score": sums["sums"]})
+
+    named = chunks.select("chunk", "doc_ids", "held", "lengths")
+    return named.groupBy("chunk").cogroup(table.mapInPandas(
+        scored, "chunk string, docs array<int>, known array<double>, single array<double>, sums array<double>")
+        .groupBy("chunk")).applyInPandas(
         finished, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                   "base_score double, score double")
