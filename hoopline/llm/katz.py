@@ -32,6 +32,7 @@ SPLIT_TOKENS = 1_000_000  # a history that occurs more often is split
 CUTOFF = 5  # higher counts are not discounted
 END = b""  # no word is empty
 START = -1
+FINE = 1e8  # sums of logarithms travel as whole multiples of 1 / FINE
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -127,7 +128,10 @@ def _counted_words(buckets: int):
         known, inverse = np.unique(np.concatenate(words), return_inverse=True)
         counts = np.bincount(inverse, np.concatenate([unpack(c) for c in group["learnt"]])).astype(np.int64)
         cuts = np.cumsum([len(w) for w in words])[:-1]
-        numbers = inverse * buckets + int(group["bucket"].iloc[0])
+        # Frequent words get small numbers, so that counts fall as numbers rise and both pack well.
+        rank = np.empty_like(known)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(known))
+        numbers = rank[inverse] * buckets + int(group["bucket"].iloc[0])
         types = np.bincount(np.minimum(counts, CUTOFF + 2), minlength=CUTOFF + 3)
         seen, kept = counts[counts > CUTOFF].sum(), counts.sum()
         first = [[int(x) for x in (*types, seen, kept)]] + [None] * (len(words) - 1)
@@ -137,6 +141,10 @@ def _counted_words(buckets: int):
     return count
 
 
+# What a bucket gets of a chunk; one bucket also gets what single words say about the chunk's texts.
+SENT = ["history", "word", "count", "doc", "parts", "single"]
+
+
 def _dealt_tokens(buckets: int, split_tokens: int):
     """Sends each token, with its history, to a bucket; ``sent`` is packed by column."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,16 +170,19 @@ def _dealt_tokens(buckets: int, split_tokens: int):
                 order = np.lexsort((word, history, to))
                 cuts = np.searchsorted(to[order], np.arange(buckets + 1))
                 rows = [(r.chunk, b, pack_rising(history[order[i:j]]), pack_rising(word[order[i:j]]),
-                         *(pack(x[order[i:j]]) for x in (count, doc, parts)))
+                         pack_rising(count[order[i:j]]), *(pack(x[order[i:j]]) for x in (doc, parts)), None)
                         for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-                yield pd.DataFrame(rows, columns=["chunk", "bucket", "history", "word", "count", "doc", "parts"])
+                known = np.add.reduceat(count > 0, first, dtype=np.int64)
+                single = np.add.reduceat(np.log10(count + 1), first)
+                rows[0] = (*rows[0][:-1], pack(np.concatenate([known, np.rint(single * FINE).astype(np.int64)])))
+                yield pd.DataFrame(rows, columns=["chunk", "bucket", *SENT])
     return deal
 
 
 def _pairs(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """For the tokens of a bucket: their pair; for its pairs: history, count, the word's count and if the history is split."""
-    history, word = (np.concatenate([np.cumsum(unpack(x)) for x in rows[c]]) for c in ("history", "word"))
-    count, doc, parts = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("count", "doc", "parts"))
+    history, word, count = (np.concatenate([np.cumsum(unpack(x)) for x in rows[c]]) for c in ("history", "word", "count"))
+    doc, parts = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("doc", "parts"))
     order = np.lexsort((word, history))
     h, w = history[order], word[order]
     new = np.append(True, (h[1:] != h[:-1]) | (w[1:] != w[:-1]))
@@ -231,10 +242,10 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
     unigrams = _Unigrams(types, beyond, total)
 
     answered = chunks.join(answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "numbers", "counts")).alias("answers")), "chunk")
-    packed = ", ".join(f"{c} binary" for c in ("history", "word", "count", "doc", "parts"))
+    packed = ", ".join(f"{c} binary" for c in SENT)
     sent = answered.select("chunk", "held", "lengths", "codes", "words", "answers").mapInPandas(
         _dealt_tokens(buckets, split_tokens), f"chunk string, bucket int, {packed}")
-    table = (sent.groupBy("bucket").agg(F.collect_list(F.struct("chunk", "history", "word", "count", "doc", "parts")).alias("sent"))
+    table = (sent.groupBy("bucket").agg(F.collect_list(F.struct("chunk", *SENT)).alias("sent"))
              .persist(StorageLevel.MEMORY_AND_DISK))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -269,27 +280,26 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
                 often = sums[:, CUTOFF + 1] + (seen_mass >= sums[:, CUTOFF + 1])  # leave something for unseen words
                 backoff = (1 - seen_mass / often) / (1 - sums[:, CUTOFF + 2])
                 found = np.log10(np.where(counts > 0, _discounted(counts, factors) / often[number], backoff[number] * single))
-                single = np.log10(own + 1)
                 cuts = np.cumsum([len(unpack(d)) for d in rows["doc"]])[:-1]
-                for chunk, docs, pairs in zip(rows["chunk"], np.split(doc // 2, cuts), np.split(pair, cuts)):
+                for chunk, alone, docs, values in zip(rows["chunk"], rows["single"], np.split(doc // 2, cuts),
+                                                      np.split(found[pair], cuts)):
                     which, at = np.unique(docs, return_inverse=True)
-                    yield pd.DataFrame({"chunk": [chunk], "docs": [which], "known": [np.bincount(at, own[pairs] > 0)],
-                                        "single": [np.bincount(at, single[pairs])], "sums": [np.bincount(at, found[pairs])]})
+                    sums = np.rint(np.bincount(at, values) * FINE).astype(np.int64)
+                    yield pd.DataFrame({"chunk": [chunk], "docs": [pack_rising(which)], "sums": [pack(sums)], "single": [alone]})
 
     def finished(key: tuple, own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        lengths = np.asarray(own["lengths"].iloc[0], np.int64)
-        sums = {c: np.zeros(len(lengths)) for c in ("known", "single", "sums")}
-        for name, total_of in sums.items():
-            for docs, values in zip(parts["docs"], parts[name]):
-                total_of[np.asarray(docs)] += values
+        lengths, scores = np.asarray(own["lengths"].iloc[0], np.int64), np.zeros(len(own["lengths"].iloc[0]))
+        for docs, sums in zip(parts["docs"], parts["sums"]):
+            scores[np.cumsum(unpack(docs))] += unpack(sums) / FINE
+        known, single = np.split(unpack(parts["single"].dropna().iloc[0]), 2)
         return pd.DataFrame({
             "doc_id": pd.array(own["doc_ids"].iloc[0], "Int64"), "held_out": own["held"].iloc[0], "n_tokens": lengths,
-            "n_known": sums["known"].astype(np.int64), "train_tokens": total,
-            "base_score": sums["single"] - lengths * np.log10(total + distinct + 1), "score": sums["sums"]})
+            "n_known": known, "train_tokens": total,
+            "base_score": single / FINE - lengths * np.log10(total + distinct + 1), "score": scores})
 
     named = chunks.select("chunk", "doc_ids", "held", "lengths")
     return named.groupBy("chunk").cogroup(table.mapInPandas(
-        scored, "chunk string, docs array<int>, known array<double>, single array<double>, sums array<double>")
+        scored, "chunk string, docs binary, sums binary, single binary")
         .groupBy("chunk")).applyInPandas(
         finished, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                   "base_score double, score double")
