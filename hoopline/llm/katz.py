@@ -1,6 +1,6 @@
 """A word-pair language model with Katz backoff, counted and evaluated on the cluster.
 
-Texts are kept as chunks of about a million tokens, each a row with packed
+Texts are kept as chunks of many tokens, each a row with packed
 arrays.  Chunks send their distinct words to buckets of words, which count
 them over the corpus and answer with numbers and counts.  Then every token is
 sent, with the word before it, to the bucket of that history.  These buckets
@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from hoopline.session import materialize
 
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 700_000
 SPLIT_TOKENS = 1_000_000  # a history that occurs more often is split
 CUTOFF = 5  # higher counts are not discounted
 END = b""  # no word is empty
 START = -1
+GATHERED = 2_000_000  # texts whose sums a task holds at a time
 FINE = 1e8  # sums of logarithms travel as whole multiples of 1 / FINE
 
 
@@ -116,9 +117,9 @@ def _dealt_words(buckets: int):
                 to = words.view(np.uint64) % np.uint64(buckets)
                 order = np.argsort(to, kind="stable")
                 cuts = np.searchsorted(to[order], np.arange(buckets + 1))
-                rows = [(chunk, b, pack(words[order[i:j]]), pack(counts[order[i:j]]))
+                rows = [(chunk, b, pack_rising(order[i:j]), pack(words[order[i:j]]), pack(counts[order[i:j]]))
                         for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-                yield pd.DataFrame(rows, columns=["chunk", "bucket", "words", "learnt"])
+                yield pd.DataFrame(rows, columns=["chunk", "bucket", "places", "words", "learnt"])
     return deal
 
 
@@ -135,7 +136,7 @@ def _counted_words(buckets: int):
         types = np.bincount(np.minimum(counts, CUTOFF + 2), minlength=CUTOFF + 3)
         seen, kept = counts[counts > CUTOFF].sum(), counts.sum()
         first = [[int(x) for x in (*types, seen, kept)]] + [None] * (len(words) - 1)
-        return pd.DataFrame({"chunk": group["chunk"], "bucket": group["bucket"], "totals": first,
+        return pd.DataFrame({"chunk": group["chunk"], "places": group["places"], "totals": first,
                              "numbers": [pack(x) for x in np.split(numbers, cuts)],
                              "counts": [pack(x) for x in np.split(counts[inverse], cuts)]})
     return count
@@ -150,15 +151,12 @@ def _dealt_tokens(buckets: int, split_tokens: int):
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
-                words = unpack(r.words)
-                numbers, counts = np.zeros_like(words), np.zeros_like(words)
-                to = words.view(np.uint64) % np.uint64(buckets)
-                order = np.argsort(to, kind="stable")
-                cuts = np.searchsorted(to[order], np.arange(buckets + 1))
+                codes = unpack(r.codes)
+                numbers, counts = np.zeros((2, codes.max() + 1), np.int64)
                 for a in r.answers:
-                    own = order[cuts[a["bucket"]]:cuts[a["bucket"] + 1]]
+                    own = np.cumsum(unpack(a["places"]))
                     numbers[own], counts[own] = unpack(a["numbers"]), unpack(a["counts"])
-                codes, lengths = unpack(r.codes), np.asarray(r.lengths)
+                lengths = np.asarray(r.lengths)
                 word, count = numbers[codes], counts[codes]
                 first = np.cumsum(lengths) - lengths
                 history, often = np.roll(word, 1), np.roll(count, 1)
@@ -232,8 +230,8 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
     buckets = max(8, chunks.count())
     answers = materialize(
         chunks.select("chunk", "words", "learnt")
-        .mapInPandas(_dealt_words(buckets), "chunk string, bucket int, words binary, learnt binary")
-        .groupBy("bucket").applyInPandas(_counted_words(buckets), "chunk string, bucket int, totals array<bigint>, "
+        .mapInPandas(_dealt_words(buckets), "chunk string, bucket int, places binary, words binary, learnt binary")
+        .groupBy("bucket").applyInPandas(_counted_words(buckets), "chunk string, places binary, totals array<bigint>, "
                                                                   "numbers binary, counts binary"))
     totals = np.array(answers.where("totals is not null").agg(
         *[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(CUTOFF + 5)]).first(), np.int64)
@@ -241,9 +239,9 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
     distinct = int(totals[1:CUTOFF + 3].sum())
     unigrams = _Unigrams(types, beyond, total)
 
-    answered = chunks.join(answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "numbers", "counts")).alias("answers")), "chunk")
+    answered = chunks.drop("doc_ids", "words", "learnt").join(answers.groupBy("chunk").agg(F.collect_list(F.struct("places", "numbers", "counts")).alias("answers")), "chunk")
     packed = ", ".join(f"{c} binary" for c in SENT)
-    sent = answered.select("chunk", "held", "lengths", "codes", "words", "answers").mapInPandas(
+    sent = answered.select("chunk", "held", "lengths", "codes", "answers").mapInPandas(
         _dealt_tokens(buckets, split_tokens), f"chunk string, bucket int, {packed}")
     table = (sent.groupBy("bucket").agg(F.collect_list(F.struct("chunk", *SENT)).alias("sent"))
              .persist(StorageLevel.MEMORY_AND_DISK))
@@ -266,7 +264,12 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
     split_names = np.array(sorted(by_history), np.int64)
     split_sums = np.array([by_history[h] for h in split_names.tolist()]).reshape(-1, CUTOFF + 3)
 
+    def ready(sums: dict[str, np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({"chunk": list(sums), "sums": [pack(np.rint(x * FINE).astype(np.int64)) for x in sums.values()],
+                             "single": None})
+
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered: dict[str, np.ndarray] = {}  # by chunk, what the task's buckets add to the score of each text
         for batch in batches:
             for rows in batch["sent"]:
                 rows = pd.DataFrame(list(rows))
@@ -283,14 +286,23 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
                 cuts = np.cumsum([len(unpack(d)) for d in rows["doc"]])[:-1]
                 for chunk, alone, docs, values in zip(rows["chunk"], rows["single"], np.split(doc // 2, cuts),
                                                       np.split(found[pair], cuts)):
-                    which, at = np.unique(docs, return_inverse=True)
-                    sums = np.rint(np.bincount(at, values) * FINE).astype(np.int64)
-                    yield pd.DataFrame({"chunk": [chunk], "docs": [pack_rising(which)], "sums": [pack(sums)], "single": [alone]})
+                    sums = np.bincount(docs, values)
+                    if chunk in gathered:
+                        few, many = sorted((gathered[chunk], sums), key=len)
+                        many[:len(few)] += few
+                        sums = many
+                    gathered[chunk] = sums
+                    if alone is not None:
+                        yield pd.DataFrame({"chunk": [chunk], "sums": [None], "single": [alone]})
+                if sum(map(len, gathered.values())) > GATHERED:
+                    yield ready(gathered)
+                    gathered = {}
+        yield ready(gathered)
 
     def finished(key: tuple, own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         lengths, scores = np.asarray(own["lengths"].iloc[0], np.int64), np.zeros(len(own["lengths"].iloc[0]))
-        for docs, sums in zip(parts["docs"], parts["sums"]):
-            scores[np.cumsum(unpack(docs))] += unpack(sums) / FINE
+        for sums in map(unpack, parts["sums"].dropna()):
+            scores[:len(sums)] += sums / FINE
         known, single = np.split(unpack(parts["single"].dropna().iloc[0]), 2)
         return pd.DataFrame({
             "doc_id": pd.array(own["doc_ids"].iloc[0], "Int64"), "held_out": own["held"].iloc[0], "n_tokens": lengths,
@@ -299,7 +311,7 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
 
     named = chunks.select("chunk", "doc_ids", "held", "lengths")
     return named.groupBy("chunk").cogroup(table.mapInPandas(
-        scored, "chunk string, docs binary, sums binary, single binary")
+        scored, "chunk string, sums binary, single binary")
         .groupBy("chunk")).applyInPandas(
         finished, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                   "base_score double, score double")
