@@ -266,7 +266,7 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
 
     def ready(sums: dict[str, np.ndarray]) -> pd.DataFrame:
         return pd.DataFrame({"chunk": list(sums), "sums": [pack(np.rint(x * FINE).astype(np.int64)) for x in sums.values()],
-                             "single": None})
+                             "single": [None] * len(sums)})
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gathered: dict[str, np.ndarray] = {}  # by chunk, what the task's buckets add to the score of each text
@@ -297,7 +297,8 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
                 if sum(map(len, gathered.values())) > GATHERED:
                     yield ready(gathered)
                     gathered = {}
-        yield ready(gathered)
+        if gathered:
+            yield ready(gathered)
 
     def finished(key: tuple, own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         lengths, scores = np.asarray(own["lengths"].iloc[0], np.int64), np.zeros(len(own["lengths"].iloc[0]))
