@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm.byte_bpe import encoder
 from hoopline.llm.texts import per_text
+from hoopline.session import materialize
 
 BLOCK = 1024  # lengths that one task adds up in order
 
@@ -37,15 +38,15 @@ def context_limits(lengths: DataFrame) -> DataFrame:
 
     The sums run over blocks of lengths first, so no task holds all lengths.
     """
-    histogram = (lengths.where("n_tokens is not null").groupBy("n_tokens")
-                 .agg(F.count(F.lit(1)).alias("n_docs"))
-                 .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
+    histogram = materialize(lengths.where("n_tokens is not null").groupBy("n_tokens")
+                            .agg(F.count(F.lit(1)).alias("n_docs"))
+                            .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (histogram.groupBy("block")
               .agg(F.sum("n_docs").alias("d"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("t"))
               .select("block", F.coalesce(F.sum("d").over(longer), F.lit(0)).alias("docs_above"),
                       F.coalesce(F.sum("t").over(longer), F.lit(0)).alias("tokens_above")))
-    total = lengths.agg(F.count("n_tokens").alias("all_docs"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("all_tokens"))
+    total = histogram.agg(F.sum("n_docs").alias("all_docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("all_tokens"))
     within = Window.partitionBy("block").orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, -1)
     docs = F.col("docs_above") + F.coalesce(F.sum("n_docs").over(within), F.lit(0))
     tokens = F.col("tokens_above") + F.coalesce(F.sum(F.col("n_docs") * F.col("n_tokens")).over(within), F.lit(0))
