@@ -32,8 +32,13 @@ def leading_number(c: Column | str) -> Column:
 
 
 def _plain_decimal(c: Column) -> Column:
-    """The text as a decimal, NULL unless it is one plain decimal number (no exponent)."""
-    return F.when(~(c.contains("e") | c.contains("E")), c.try_cast("decimal(38,9)"))
+    """The text as a decimal, NULL unless it is one plain decimal number (no exponent).
+
+    Of long texts only the first decimal digit is kept, which decides the
+    rounding; casting all digits would round once before that.
+    """
+    short = F.when(F.length(c) > 10, F.regexp_replace(c, r"(\.\d)\d+", "$1")).otherwise(c)
+    return F.when(~(c.contains("e") | c.contains("E")), short.try_cast("decimal(38,9)"))
 
 
 def decimal_to_int(c: Column | str) -> Column:

@@ -97,3 +97,8 @@ def test_hours_after_midnight_is_time_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert values == [192.0, 192.0]
+
+
+def test_long_decimals_are_rounded_once(spark):
+    rows = ["2.4999999999", "2.5000000000", "-2.49999999999999", "1.2.3456789012"]
+    assert _values(spark, rows, decimal_to_int) == [2, 3, -2, None]
