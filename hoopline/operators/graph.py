@@ -1,6 +1,6 @@
 """Graph operators on DataFrames: connected components and PageRank.
 
-Both iterate joins and aggregations.  Every few rounds the working table is
+Both iterate joins and aggregations until nothing changes.  Every round's table is
 checkpointed to the session's shared checkpoint folder, which cuts the
 lineage (plans stay small) and lets a lost executor recover from the last
 checkpoint instead of recomputing every round.
@@ -8,7 +8,7 @@ checkpoint instead of recomputing every round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.session import ensure_checkpoint_dir
@@ -86,60 +86,32 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-14,
-    max_rounds: int = 500,
-    check_every: int = 10,
+    tolerance: float = 1e-9,
 ) -> DataFrame:
     """PageRank of a weighted directed graph by power iteration.
 
-    Nodes are the ends of the edges (N of them).  Each round,
+    Nodes are the ends of the edges (N of them); edges with a NULL end are
+    left out.  Each round,
     ``rank(t) = (1 - d) / N + d * (sum over u->t of rank(u) w(u,t) / W(u) + D / N)``
     where ``W(u)`` is u's total outgoing weight and ``D`` the rank held by
-    nodes without outgoing edges; ranks sum to 1.  Rounds run until the
-    total absolute change of a round falls below ``tol``.  Each round's ranks
-    are cached (one small table), and every ``check_every`` rounds they are
-    checkpointed, which cuts the lineage and is where convergence is tested.  Returns
-    ``node, rank``.
+    nodes without outgoing edges; ranks sum to 1.  Rounds run until no rank
+    changes by more than ``tolerance`` of itself.  Returns ``node, rank``.
     """
-    spark: SparkSession = edges.sparkSession
-    e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w"))
+    e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+         .groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w")))
     out_w = e.groupBy("u").agg(F.sum("w").alias("wu"))
-    trans = _checkpoint(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wu")).alias("p")))
-    nodes = _checkpoint(e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-                        .join(out_w.select(F.col("u").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-                        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node bigint, rank double")
-    ranks = _checkpoint(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
-    trans_b = trans
-
-    def dangling_mass(df: DataFrame) -> float:
-        return float(df.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0)
-
-    dangling = dangling_mass(ranks)
-    cached: list[DataFrame] = []
-    for round_no in range(1, max_rounds + 1):
-        flow = trans_b.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy("v").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        step = (nodes.join(flow, nodes["node"] == flow["v"], "left")
-                .select("node", "has_out",
-                        (F.lit((1 - damping) / n)
-                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
-                        .alias("rank")))
-        if round_no % check_every == 0:
-            step = _checkpoint(step)
-            delta = (step.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                     .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            for df in cached:
-                df.unpersist()
-            cached = []
-            ranks = step
-            if delta < tol:
-                break
-        else:
-            step = step.cache()
-            cached.append(step)
-            ranks = step
-        dangling = dangling_mass(ranks)
+    moves = _checkpoint(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wu")).alias("p")))
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(True).alias("has_out")),
+                             F.struct(F.col("v").alias("node"), F.lit(False).alias("has_out"))))
+    nodes = _checkpoint(moves.select(ends.alias("n")).groupBy("n.node").agg(F.max("n.has_out").alias("has_out")))
+    n, dangling = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
+    ranks = nodes.withColumn("rank", F.lit(1.0 / max(n, 1)))
+    dangling, change = dangling / max(n, 1), 1.0
+    while n and change > tolerance:
+        flow = (moves.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
+                .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        new = (1 - damping + damping * dangling) / n + damping * F.coalesce("inflow", F.lit(0.0))
+        ranks = _checkpoint(ranks.join(flow, "node", "left").select(
+            "node", "has_out", new.alias("rank"), F.abs(1 - F.col("rank") / new).alias("change")))
+        change, dangling = ranks.agg(F.max("change"), F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
     return ranks.select("node", "rank")

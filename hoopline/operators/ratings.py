@@ -1,179 +1,70 @@
-"""Team rating operators: sequential Elo and least-squares margin ratings.
+"""Team ratings by least squares over score margins.
 
-Elo is a sequential recurrence: each game's update depends on every earlier
-game.  The games are cut into date-ordered chunks; each chunk runs as one
-Spark task that streams its sorted rows in Arrow batches (so memory stays
-bounded however large the chunk), and only the ratings state (one number
-per team) passes from one chunk to the next.
-
-Least-squares ratings aggregate the normal equations on the cluster: every
-game adds a few entries to a matrix whose size is set by the number of
-teams, never by the number of games.  That small system is then solved
-with its constraint, the way distributed least squares solvers do.
+The normal equations are a table with a row for each pair of teams that met,
+and conjugate gradients solve them with one join and one aggregation a round.
+Only sums over all teams reach the driver, whatever the number of teams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ELO_OUTPUT = ("kind string, game_id bigint, team_id bigint, games bigint, rating double, "
-              "home_pre double, visitor_pre double, home_day double, visitor_day double")
-
-
-def _elo_chunk(initial: dict[int, tuple[float, int]], start: float, k: float, scale: float):
-    """A ``mapInPandas`` function running Elo over one chunk's games in order."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ratings = {t: r for t, (r, _) in initial.items()}
-        games = {t: g for t, (_, g) in initial.items()}
-        day = None
-        day_ratings: dict[int, float] = {}
-        for pdf in batches:
-            out = []
-            for gid, d, h, v, ph, pa in zip(pdf["game_id"], pdf["game_date"], pdf["home"], pdf["visitor"],
-                                           pdf["pts_home"], pdf["pts_away"]):
-                if d != day:
-                    day, day_ratings = d, dict(ratings)
-                rh, rv = ratings.get(h, start), ratings.get(v, start)
-                expected = 1.0 / (1.0 + 10.0 ** ((rv - rh) / scale))
-                score = 1.0 if ph > pa else (0.0 if ph < pa else 0.5)
-                ratings[h] = rh + k * (score - expected)
-                ratings[v] = rv - k * (score - expected)
-                games[h] = games.get(h, 0) + 1
-                games[v] = games.get(v, 0) + 1
-                out.append(("game", gid, None, None, None, rh, rv,
-                            day_ratings.get(h, start), day_ratings.get(v, start)))
-            if out:
-                yield pd.DataFrame(out, columns=ELO_COLUMNS)
-        final = [("team", None, t, games[t], r, None, None, None, None) for t, r in ratings.items()]
-        yield pd.DataFrame(final, columns=ELO_COLUMNS)
-
-    return run
-
-
-ELO_COLUMNS = ["kind", "game_id", "team_id", "games", "rating", "home_pre", "visitor_pre", "home_day",
-               "visitor_day"]
-
+from hoopline.session import materialize
 
-def elo(
-    games: DataFrame,
-    work_dir: str,
-    start: float = 1500.0,
-    k: float = 20.0,
-    scale: float = 400.0,
-    rows_per_chunk: int = 5_000_000,
-) -> tuple[DataFrame, DataFrame]:
-    """Elo ratings over games in order of ``game_date``, then ``game_id``.
 
-    ``games`` holds ``game_id, game_date, home, visitor, pts_home, pts_away``.
-    Returns ``(teams, per_game)``: ``team_id, games, rating`` after each
-    team's last game, and per game the ratings before it (``home_pre``,
-    ``visitor_pre``) and before its date's first game (``home_day``,
-    ``visitor_day``), which use no result of the same day.  Chunk outputs
-    are written under ``work_dir`` (a folder in the shared file system), so
-    a lost executor costs at most one chunk; a chunk holds about
-    ``rows_per_chunk`` games.
-    """
-    spark: SparkSession = games.sparkSession
-    chunks = max(1, min(256, -(-games.count() // rows_per_chunk)))
-    days = games.select(F.unix_date("game_date").alias("d"))
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = sorted(set(int(b) for b in days.approxQuantile("d", probs, 0.001))) if chunks > 1 else []
-    edges = [None, *bounds, None]
-    state: dict[int, tuple[float, int]] = {}
-    parts = []
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.unix_date("game_date") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.unix_date("game_date") <= F.lit(hi))
-        chunk = (games.where(cond).repartition(1).sortWithinPartitions("game_date", "game_id")
-                 .select("game_id", F.unix_date("game_date").alias("game_date"), "home", "visitor",
-                         "pts_home", "pts_away"))
-        path = f"{work_dir.rstrip('/')}/chunk={i:05d}"
-        chunk.mapInPandas(_elo_chunk(dict(state), start, k, scale), ELO_OUTPUT).write.parquet(path)
-        final = spark.read.parquet(path).where(F.col("kind") == "team").select("team_id", "rating", "games").collect()
-        state = {r["team_id"]: (r["rating"], r["games"]) for r in final}
-        parts.append(path)
-    out = spark.read.parquet(*parts)
-    last = parts[-1]
-    teams = spark.read.parquet(last).where(F.col("kind") == "team").select("team_id", "games", "rating")
-    per_game = out.where(F.col("kind") == "game").select("game_id", "home_pre", "visitor_pre", "home_day",
-                                                         "visitor_day")
-    return teams, per_game
+def _meetings(games: DataFrame) -> DataFrame:
+    """Per ordered pair of teams: games, home games less visits, and their margins summed likewise."""
+    sides = F.array(
+        F.struct(F.col("home").alias("team"), F.col("visitor").alias("other"), F.lit(1.0).alias("sign")),
+        F.struct(F.col("visitor").alias("team"), F.col("home").alias("other"), F.lit(-1.0).alias("sign")),
+    )
+    return (games.where(F.col("home").isNotNull() & F.col("visitor").isNotNull())
+            .select("margin", F.explode(sides).alias("s")).select("margin", "s.*")
+            .groupBy("team", "other")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("sign").alias("lead"),
+                 F.sum(F.col("sign") * F.col("margin")).alias("won"),
+                 F.sum(F.when(F.col("sign") > 0, F.col("margin")).otherwise(0)).alias("home_margin")))
 
 
-def least_squares_ratings(games: DataFrame) -> tuple[dict[int, float], float]:
+def least_squares_ratings(games: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Ratings r and one home advantage h minimising the squared margin residuals.
 
     ``games`` holds ``home, visitor, margin``; the residual of a game is
-    ``margin - h - r(home) + r(visitor)``.  The ratings of every connected
-    group of teams sum to 0.  The normal equations are summed on the
-    cluster (one entry per team pair that met), then the constrained system
-    is solved exactly.
+    ``margin - h - r(home) + r(visitor)``.  Of all minimising solutions the
+    one nearest to zero is found, in which the ratings of every connected
+    group of teams sum to 0.  Games without one of the teams say nothing about
+    a rating and are left out.  Returns ``team, rating, home_advantage``.
+    ``tolerance`` is the size of what remains of the equations' right side
+    when the search ends.
     """
-    h = F.lit(-1).cast("bigint")
-    entries = F.array(
-        F.struct(F.col("home").alias("i"), F.col("home").alias("j"), F.lit(1.0).alias("a")),
-        F.struct(F.col("visitor").alias("i"), F.col("visitor").alias("j"), F.lit(1.0).alias("a")),
-        F.struct(F.col("home").alias("i"), F.col("visitor").alias("j"), F.lit(-1.0).alias("a")),
-        F.struct(F.col("visitor").alias("i"), F.col("home").alias("j"), F.lit(-1.0).alias("a")),
-        F.struct(F.col("home").alias("i"), h.alias("j"), F.lit(1.0).alias("a")),
-        F.struct(h.alias("i"), F.col("home").alias("j"), F.lit(1.0).alias("a")),
-        F.struct(F.col("visitor").alias("i"), h.alias("j"), F.lit(-1.0).alias("a")),
-        F.struct(h.alias("i"), F.col("visitor").alias("j"), F.lit(-1.0).alias("a")),
-        F.struct(h.alias("i"), h.alias("j"), F.lit(1.0).alias("a")),
-    )
-    rhs = F.array(
-        F.struct(F.col("home").alias("i"), F.col("margin").cast("double").alias("b")),
-        F.struct(F.col("visitor").alias("i"), (-F.col("margin")).cast("double").alias("b")),
-        F.struct(h.alias("i"), F.col("margin").cast("double").alias("b")),
-    )
-    a_rows = (games.select(F.explode(entries).alias("e")).groupBy("e.i", "e.j").agg(F.sum("e.a").alias("a"))
-              .collect())
-    b_rows = games.select(F.explode(rhs).alias("e")).groupBy("e.i").agg(F.sum("e.b").alias("b")).collect()
-    teams = sorted({r["i"] for r in a_rows if r["i"] != -1})
-    index = {t: n for n, t in enumerate(teams)}
-    index[-1] = len(teams)
-    size = len(teams) + 1
-    a = np.zeros((size, size))
-    b = np.zeros(size)
-    for r in a_rows:
-        a[index[r["i"]], index[r["j"]]] += r["a"]
-    for r in b_rows:
-        b[index[r["i"]]] += r["b"]
-    groups = _groups(teams, a, index)
-    c = np.zeros((len(groups), size))
-    for g, members in enumerate(groups):
-        for t in members:
-            c[g, index[t]] = 1.0
-    kkt = np.block([[a, c.T], [c, np.zeros((len(groups), len(groups)))]])
-    solution = np.linalg.lstsq(kkt, np.concatenate([b, np.zeros(len(groups))]), rcond=None)[0]
-    return {t: float(solution[index[t]]) for t in teams}, float(solution[index[-1]])
-
-
-def _groups(teams: list[int], a: np.ndarray, index: dict[int, int]) -> list[list[int]]:
-    """Connected groups of teams, from the off-diagonal pattern of the normal matrix."""
-    parent = {t: t for t in teams}
-
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for t in teams:
-        for u in teams:
-            if t < u and a[index[t], index[u]] != 0:
-                parent[find(t)] = find(u)
-    out: dict[int, list[int]] = {}
-    for t in teams:
-        out.setdefault(find(t), []).append(t)
-    return list(out.values())
+    met = materialize(_meetings(games))
+    teams = met.groupBy("team").agg(
+        F.sum("n").cast("double").alias("n"), F.sum("lead").alias("lead"), F.sum("won").cast("double").alias("rest"))
+    teams = materialize(teams.select("team", "n", "lead", "rest", F.lit(0.0).alias("rating"), F.col("rest").alias("step")))
+    totals = met.agg(F.sum("n") / 2, F.sum("home_margin").cast("double")).first()
+    count, rest = totals[0] or 0.0, totals[1] or 0.0
+    advantage, step, goal = 0.0, rest, None
+    while True:
+        pull = met.select("team", "other", F.col("n").alias("games")).join(
+            teams.select(F.col("team").alias("other"), F.col("step").alias("theirs")), "other")
+        pull = pull.groupBy("team").agg(F.sum(F.col("games") * F.col("theirs")).alias("pull"))
+        teams = materialize(teams.join(pull, "team").select(
+            *teams.columns, (F.col("n") * F.col("step") - F.col("pull") + F.col("lead") * step).alias("image")))
+        size, along, across, length, lead = (x or 0.0 for x in teams.agg(
+            F.sum(F.col("rest") * F.col("rest")), F.sum(F.col("step") * F.col("image")),
+            F.sum(F.col("rest") * F.col("image")), F.sum(F.col("image") * F.col("image")),
+            F.sum(F.col("lead") * F.col("step"))).first())
+        image = count * step + lead
+        size += rest * rest
+        goal = tolerance ** 2 * size if goal is None else goal
+        if size <= goal or size == 0:
+            return teams.select("team", "rating", F.lit(advantage).alias("home_advantage"))
+        far = size / (along + step * image)
+        left = max(0.0, size - 2 * far * (across + rest * image) + far * far * (length + image * image))
+        advantage, rest = advantage + far * step, rest - far * image
+        step = rest + left / size * step
+        smaller = F.col("rest") - far * F.col("image")
+        teams = teams.select("team", "n", "lead", smaller.alias("rest"),
+                             (F.col("rating") + far * F.col("step")).alias("rating"),
+                             (smaller + left / size * F.col("step")).alias("step"))

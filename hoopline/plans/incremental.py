@@ -3,9 +3,8 @@
 The clean table is a function of the rows of each (game, player) pair
 alone: copies unify within a pair, and correction rules and the player
 dimension act row by row.  A batch therefore only touches the pairs it
-carries: those pairs are rebuilt from their existing clean rows plus the
-batch's cleaned rows, and every other pair is kept as it is.  Merging the
-same batch again changes nothing, because its rows are already there.
+carries: those pairs are rebuilt from all their raw rows, and every other
+pair is kept as it is.  Merging the same batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -15,34 +14,25 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.operators.cleaning import delete_matching
-from hoopline.operators.joins import keep_keys
-from hoopline.plans.box_scores import typed_rows, unified_rows
+from hoopline.plans.box_scores import build_player_games
 from hoopline.schemas import PLAYER_GAME_COLUMNS
 
 PAIR = ["game_id", "player_id"]
 
 
-def clean_batch(batch: DataFrame, corrections: DataFrame, players: DataFrame) -> DataFrame:
-    """The clean, typed rows that a batch of raw box scores contributes."""
-    rows = delete_matching(unified_rows(batch), corrections, PAIR, PLAYER_GAME_COLUMNS)
-    return typed_rows(keep_keys(rows, players, "player_id"))
-
-
-def merge_player_games(existing: DataFrame, batch: DataFrame, corrections: DataFrame,
+def merge_player_games(existing: DataFrame, raw: DataFrame, batch: DataFrame, corrections: DataFrame,
                        players: DataFrame) -> DataFrame:
-    """The clean table after merging a batch of raw rows, per (game_id, player_id) pair.
+    """The clean table after a batch of raw rows has arrived, per (game_id, player_id) pair.
 
-    Pairs the batch does not carry keep their rows; carried pairs are
-    replaced by the distinct union of their existing rows and the batch's
-    clean rows.  Both joins are on the pair key, so they shuffle once on it
-    (or broadcast the batch's keys when they are few).
+    ``raw`` holds every raw row received so far, the batch included.  Pairs
+    that the batch does not carry keep their rows; carried pairs are rebuilt
+    from their raw rows, as copies are unified by their text (``'20'`` and
+    ``'20.0'`` differ), which the clean table no longer has.
     """
-    incoming = clean_batch(batch, corrections, players)
-    touched = batch.select(*PAIR).distinct()
-    kept = existing.join(touched, PAIR, "left_anti")
-    rebuilt = existing.join(touched, PAIR, "left_semi").unionByName(incoming).distinct()
-    return kept.unionByName(rebuilt).select(*PLAYER_GAME_COLUMNS)
+    touched = batch.select(*[F.col(c).alias(f"touched_{c}") for c in PAIR]).distinct()
+    same = F.col("game_id").eqNullSafe(F.col("touched_game_id")) & F.col("player_id").eqNullSafe(F.col("touched_player_id"))
+    rebuilt = build_player_games(raw.join(touched, same, "left_semi"), corrections, players)
+    return existing.join(touched, same, "left_anti").unionByName(rebuilt).select(*PLAYER_GAME_COLUMNS)
 
 
 def cutoff_micros(cutoff: str | datetime.datetime) -> int:

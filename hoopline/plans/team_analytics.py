@@ -76,8 +76,11 @@ def home_advantage(game_table: DataFrame) -> DataFrame:
 
 
 def head_to_head(game_table: DataFrame) -> DataFrame:
-    """All-time record of every pair of teams that met, whoever was at home."""
-    g = scored_games(game_table)
+    """All-time record of every pair of teams that met, whoever was at home.
+
+    Games that lack a team's id are left out.
+    """
+    g = scored_games(game_table).where(F.col("home_team_id").isNotNull() & F.col("visitor_team_id").isNotNull())
     home_is_a = F.col("home_team_id") <= F.col("visitor_team_id")
     a_pts = F.when(home_is_a, F.col("pts_home")).otherwise(F.col("pts_away"))
     b_pts = F.when(home_is_a, F.col("pts_away")).otherwise(F.col("pts_home"))

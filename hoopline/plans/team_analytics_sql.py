@@ -52,7 +52,8 @@ FROM (
   SELECT least(home_team_id, visitor_team_id) AS team_a, greatest(home_team_id, visitor_team_id) AS team_b,
          CASE WHEN home_team_id <= visitor_team_id THEN pts_home ELSE pts_away END AS a,
          CASE WHEN home_team_id <= visitor_team_id THEN pts_away ELSE pts_home END AS b
-  FROM scored_games)
+  FROM scored_games
+  WHERE home_team_id IS NOT NULL AND visitor_team_id IS NOT NULL)
 GROUP BY team_a, team_b""")
 
 SCORING_BY_MONTH_SQL = with_ctes([GAME_TABLE_CTE], """

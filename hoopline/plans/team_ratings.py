@@ -1,7 +1,8 @@
-"""Team strength: Elo, PageRank of wins, least-squares margin ratings, and teammate components.
+"""Team strength: PageRank of wins, least-squares margin ratings, and teammate components.
 
 Ratings read the scored games: the distinct game rows with both scores,
-so a game labelled with two periods counts once.
+so a game labelled with two periods counts once.  A game that lacks a team's
+id links no two teams and rates none.
 """
 
 from __future__ import annotations
@@ -10,45 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.operators.graph import group_components, pagerank
-from hoopline.operators.ratings import elo, least_squares_ratings
+from hoopline.operators.ratings import least_squares_ratings
 from hoopline.plans.box_scores import player_games_from
 from hoopline.plans.games import build_games, scored_games
-from hoopline.session import fresh_path
 from hoopline.sources.tables import RawInputs
 
 
-def elo_input(game_table: DataFrame) -> DataFrame:
-    """Scored games in the layout the Elo operator reads."""
+def rated_games(game_table: DataFrame) -> DataFrame:
+    """Scored games: ``game_id, game_date, home, visitor, pts_home, pts_away``."""
     return scored_games(game_table).select(
         "game_id", F.col("game_date_est").alias("game_date"), F.col("home_team_id").alias("home"),
         F.col("visitor_team_id").alias("visitor"), "pts_home", "pts_away")
 
 
-def elo_ratings(game_table: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Elo from 1500 with K = 20 and no home bonus or season reset, in date then game order."""
-    return elo(elo_input(game_table), work_dir)
-
-
 def win_graph_ranks(game_table: DataFrame) -> DataFrame:
     """PageRank over the graph in which each loss adds weight 1 from the loser to the winner."""
-    g = scored_games(game_table).where(F.col("pts_home") != F.col("pts_away"))
     home_won = F.col("pts_home") > F.col("pts_away")
-    edges = g.select(
-        F.when(home_won, F.col("visitor_team_id")).otherwise(F.col("home_team_id")).alias("src"),
-        F.when(home_won, F.col("home_team_id")).otherwise(F.col("visitor_team_id")).alias("dst"),
+    edges = rated_games(game_table).where("pts_home <> pts_away").select(
+        F.when(home_won, F.col("visitor")).otherwise(F.col("home")).alias("src"),
+        F.when(home_won, F.col("home")).otherwise(F.col("visitor")).alias("dst"),
         F.lit(1.0).alias("weight"),
     )
     return pagerank(edges).select(F.col("node").alias("team_id"), "rank")
 
 
-def margin_ratings(spark: SparkSession, game_table: DataFrame) -> DataFrame:
+def margin_ratings(game_table: DataFrame) -> DataFrame:
     """Least-squares ratings and common home advantage from score margins."""
-    g = scored_games(game_table).select(
-        F.col("home_team_id").alias("home"), F.col("visitor_team_id").alias("visitor"),
-        (F.col("pts_home") - F.col("pts_away")).alias("margin"))
-    ratings, home = least_squares_ratings(g)
-    rows = [(t, r, home) for t, r in sorted(ratings.items())]
-    return spark.createDataFrame(rows, "team_id bigint, rating double, home_advantage double")
+    games = rated_games(game_table).select("home", "visitor", (F.col("pts_home") - F.col("pts_away")).alias("margin"))
+    return least_squares_ratings(games).withColumnRenamed("team", "team_id")
 
 
 def teammates(player_games: DataFrame) -> DataFrame:
@@ -65,17 +55,12 @@ def _game_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_games(t.games, t.seasons)
 
 
-def team_elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    teams, _ = elo_ratings(_game_table(spark, source_dir), fresh_path(spark, "elo"))
-    return teams
-
-
 def team_win_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     return win_graph_ranks(_game_table(spark, source_dir))
 
 
 def margin_based_team_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return margin_ratings(spark, _game_table(spark, source_dir))
+    return margin_ratings(_game_table(spark, source_dir))
 
 
 def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:

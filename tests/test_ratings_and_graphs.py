@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 
-from hoopline.plans import team_ratings
+from hoopline.plans import models, team_ratings
 from hoopline.plans.box_scores import build_player_game_stats
 from hoopline.plans.games import build_game_table, scored_games
 
@@ -15,23 +15,6 @@ def _scored(spark, source):
     return sorted(rows, key=lambda r: (r["game_date_est"], r["game_id"]))
 
 
-def test_elo_matches_a_sequential_loop(spark, data_root):
-    source = os.path.join(data_root, "sf0.001")
-    ratings, games = {}, {}
-    for g in _scored(spark, source):
-        h, v = g["home_team_id"], g["visitor_team_id"]
-        rh, rv = ratings.get(h, 1500.0), ratings.get(v, 1500.0)
-        e = 1 / (1 + 10 ** ((rv - rh) / 400))
-        s = 1.0 if g["pts_home"] > g["pts_away"] else (0.0 if g["pts_home"] < g["pts_away"] else 0.5)
-        ratings[h], ratings[v] = rh + 20 * (s - e), rv - 20 * (s - e)
-        games[h], games[v] = games.get(h, 0) + 1, games.get(v, 0) + 1
-    got = {r["team_id"]: (r["games"], r["rating"]) for r in team_ratings.team_elo_ratings(spark, source).collect()}
-    assert set(got) == set(ratings)
-    for t, r in ratings.items():
-        assert got[t][0] == games[t]
-        assert math.isclose(got[t][1], r, rel_tol=1e-9)
-
-
 def test_pagerank_matches_dense_power_iteration(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     edges = {}
@@ -109,3 +92,18 @@ def test_teammate_components_match_union_find(spark, data_root):
     got = {r["player_id"]: (r["component_id"], r["component_size"])
            for r in team_ratings.teammate_components(spark, source).collect()}
     assert got == expected
+
+
+def test_games_without_a_team_rate_no_team(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    games = _scored(spark, source)
+    assert any(g["home_team_id"] is None or g["visitor_team_id"] is None for g in games)
+    ranks = team_ratings.team_win_pagerank(spark, source).collect()
+    assert all(r["team_id"] is not None for r in ranks)
+    assert math.isclose(sum(r["rank"] for r in ranks), 1.0, rel_tol=1e-9)
+    ratings = team_ratings.margin_based_team_ratings(spark, source).collect()
+    assert all(r["team_id"] is not None for r in ratings)
+    assert math.isclose(sum(r["rating"] for r in ratings), 0.0, abs_tol=1e-6)
+    later = {g["game_id"] for g in games if str(g["game_date_est"]) >= models.SPLIT_DATE}
+    predicted = [r["game_id"] for r in models.home_win_probability_model(spark, source).collect()]
+    assert set(predicted) == later
