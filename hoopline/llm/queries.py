@@ -119,8 +119,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
     """Learns from the labelled documents outside the held-out third."""
-    marks = labels.select("doc_id", "toxic").where(~in_fold("doc_id", 3, 1))
-    return toxicity.fit(documents.select("doc_id", "text", "lang").join(marks, "doc_id"))
+    return toxicity.fit(documents, labels.where(~in_fold("doc_id", 3, 1)))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -135,6 +135,19 @@ def test_languages_and_toxicity_on_held_out_texts(spark, data_root):
     right = [model.predict(r["text"])[0] == r["lang"] for r in rows[1::2]]
     assert sum(right) / len(right) > 0.95
     assert model.predict("123 ...")[0] == model.predict(None)[0] == "und"
-    assert toxicity.fit(spark.createDataFrame([("a", 0, "en")], "text string, toxic int, lang string")) is None
+    assert toxicity.fit(spark.createDataFrame([(1, "a", "en")], "doc_id bigint, text string, lang string"),
+                        spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int")) is None
 
 
+
+
+def test_the_labelled_sample_takes_copies_once_and_both_labels_alike(spark):
+    texts = [(i, f"text {i}", "en") for i in range(4000)] + [(9000 + i, "copied text", None) for i in range(2000)]
+    documents = spark.createDataFrame([*texts, texts[0], (None, "no id", "en"), (1, None, "en")],
+                                      "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _, _ in texts] + [(5, None)], "doc_id bigint, toxic int")
+    rows = toxicity.labelled_sample(documents, labels, 1000).collect()
+    assert len({(r["text"], r["toxic"]) for r in rows}) == len(rows)
+    for label in (0, 1):
+        assert 400 < sum(r["toxic"] == label for r in rows) < 600
+    assert len(toxicity.labelled_sample(documents, labels, 100_000).collect()) == 4003
