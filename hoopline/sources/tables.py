@@ -50,6 +50,7 @@ RAW_SCHEMAS = {
     "corrections": "game_id bigint, player_id bigint, column_name string, bad_value string",
     "player_ids": "player_id bigint",
     "player_responses": "player_id bigint, payload string, fetched_at timestamp",
+    "prospect_responses": "player_id bigint, payload string, fetched_at timestamp",
 }
 
 

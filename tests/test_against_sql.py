@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows, run_sql
 from hoopline.plans import (
+    box_score_audit,
     box_scores,
     games,
     player_analytics,
@@ -13,10 +14,12 @@ from hoopline.plans import (
     players,
     plus_minus,
     schedule,
+    season_changes,
     season_stats,
     shooting,
     team_analytics,
     team_analytics_sql,
+    team_comparisons,
     validation,
     validation_sql,
 )
@@ -79,6 +82,11 @@ CASES = [
     (shooting.player_shooting_efficiency, shooting.SHOOTING_EFFICIENCY_SQL),
     (schedule.team_rest_days_win_rate, schedule.HOME_REST_WIN_RATE_SQL),
     (plus_minus.player_plus_minus_leaders, plus_minus.PLUS_MINUS_LEADERS_SQL),
+    (box_score_audit.box_score_arithmetic_violations, box_score_audit.ARITHMETIC_VIOLATIONS_SQL),
+    (box_score_audit.conflicting_box_score_values, box_score_audit.CONFLICTING_VALUES_SQL),
+    (season_changes.player_scoring_improvement, season_changes.SCORING_IMPROVEMENT_SQL),
+    (team_comparisons.team_back_to_back_scoring, team_comparisons.BACK_TO_BACK_SQL),
+    (team_comparisons.team_record_with_and_without_player, team_comparisons.WITH_AND_WITHOUT_SQL),
 ]
 
 
