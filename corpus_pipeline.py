@@ -5,9 +5,8 @@ is kept, documents with benchmark passages are left out, credentials are
 blotted out, and what remains is encoded.  Every stage reads the table that
 the one before it wrote, so a lost executor repeats one stage at most.
 
-Documents without an id pass the second stage, as they cannot be named; of
-rows that repeat an id it keeps one.  Columns beyond ``doc_id`` and ``text``
-are carried along to the last stage, whatever their names.
+Documents may lack an id or repeat one.  Columns beyond ``doc_id`` and
+``text`` are carried along to the last stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -27,11 +26,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    kept = (simhash.near_duplicates(docs.where("doc_id is not null"), shingle=3, radius=2)
-            .where("doc_id = component_id").select("doc_id").distinct())
-    return (docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id is null")))
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    A document is known by its id and a hash of its text, so those without an
+    id (which come after all others) and different texts under one id are
+    told apart.  The list of kept documents is written first: then its size
+    is known, and texts are moved only if it is too large for a broadcast.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    found = simhash.near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle=3, radius=2)
+    path = fresh_path(spark, "kept-documents")
+    (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+     .groupBy("doc_id.doc_id", "doc_id.text_hash").agg(F.count(F.lit(1)).alias("copies")).write.parquet(path))
+
+    def listed(rule: str) -> DataFrame:
+        kept = spark.read.parquet(path).where(rule).toDF("_id", "_hash", "_copies")
+        same = docs["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(docs["text"]) == kept["_hash"])
+        return docs.join(kept, same, "left_semi")
+
+    return listed("copies = 1").union(listed("copies > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
