@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.session import broadcast_if_small
-
 
 def period_days(periods: DataFrame, start: str, end: str, day: str = "_day") -> DataFrame:
     """One row per day of each period, both ends inclusive.
@@ -44,17 +42,15 @@ def range_join(
     days = period_days(periods.select(start, end, *carry), start, end, "_range_day").select(
         "_range_day", *carry
     )
-    days = broadcast_if_small(days)
     return df.join(days, F.col(on) == F.col("_range_day"), "left").drop("_range_day")
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: str, cols: list[str]) -> DataFrame:
     """Left equi-join to a small dimension, adding ``cols`` (NULL when absent).
 
-    The dimension is broadcast only after a bounded count shows it is small.
+    Spark broadcasts the dimension when its size is under its threshold.
     """
-    right = broadcast_if_small(dim.select(on, *cols))
-    return df.join(right, on, "left")
+    return df.join(dim.select(on, *cols), on, "left")
 
 
 def fact_join(df: DataFrame, other: DataFrame, on: str, cols: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from hoopline.functions.text import null_if_empty, null_if_missing
 from hoopline.operators.aggregates import distinct_rows, most_repeated_keys, preview
 from hoopline.operators.joins import range_join
 from hoopline.plans import sql_text
+from hoopline.session import written
 from hoopline.sources.tables import RawInputs
 
 GAME_TABLE_COLUMNS = ["game_id", "game_date_est", "home_team_id", "visitor_team_id", "pts_home",
@@ -107,8 +108,8 @@ def clean_team_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def season_calendar_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The season calendar as typed period rows with a validity flag."""
-    return calendar(RawInputs(spark, source_dir).seasons)
+    """Writes the season calendar, typed and with a validity flag, into the shared folder and returns it."""
+    return written(calendar(RawInputs(spark, source_dir).seasons), "calendar")
 
 
 def label_games_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

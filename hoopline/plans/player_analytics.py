@@ -1,26 +1,26 @@
 """Player analytics over the clean box scores, the game table and the player dimension.
 
-Per-player orderings (streaks, rolling means, best games) use windows
-partitioned by player; everything else is a partial-plus-final
-aggregation.  Where a join meets an aggregate, the larger side is
+Streaks and rolling means order each player's games in blocks; everything
+else is a partial-plus-final aggregation.  Where a join meets an aggregate, the larger side is
 aggregated first so the join sees one row per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions.dates import hours_after_midnight_utc
 from hoopline.functions.numbers import leading_number, round_half_even
 from hoopline.functions.text import is_missing
 from hoopline.operators.aggregates import top_k_per_group
-from hoopline.operators.joins import broadcast_if_small
+from hoopline.operators.running import moving, with_running_totals
 from hoopline.plans.box_scores import player_games_from
 from hoopline.plans.games import build_games, feed_game_dates, game_dates
 from hoopline.plans.players import build_players
 from hoopline.plans.season_stats import with_periods
 from hoopline.schemas import BOX_SCORE_COLUMNS
+from hoopline.session import materialize, written
 from hoopline.sources.tables import RawInputs
 
 CAREER_SUMS = ["pts", "reb", "ast", "stl", "blk", "fgm", "fga", "fg3m", "ftm", "fta"]
@@ -144,28 +144,26 @@ def _player_order():
     return [F.asc("game_date"), F.asc("game_id"), F.desc_nulls_last("pts"), F.asc("team_id")]
 
 
+def _numbered(player_games: DataFrame, game_table: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """Dated rows with their place ``rn`` in the player's games and other running totals, ordered month by month."""
+    rows = dated_rows(player_games.select("player_id", "game_id", "team_id", "pts"), game_table)
+    return with_running_totals(rows, "player_id", F.trunc("game_date", "month"), _player_order(), {"rn": F.lit(1), **totals})
+
+
 def scoring_streaks_of(player_games: DataFrame, game_table: DataFrame, threshold: int = 20) -> DataFrame:
     """Each player's longest run of consecutive games with ``threshold`` or more points.
 
-    Runs are islands found with two running counts over the player's
-    ordered games; the longest run (earliest on ties) is then picked with a
-    partial aggregation.
+    Games of one run have the same number of other games before them; the
+    longest run (earliest on ties) is then picked with a partial aggregation.
     """
-    rows = dated_rows(player_games.select("player_id", "game_id", "team_id", "pts"), game_table)
-    w = Window.partitionBy("player_id").orderBy(*_player_order())
     good = F.coalesce(F.col("pts") >= threshold, F.lit(False))
-    marked = rows.select(
-        "player_id", "game_id", good.alias("good"),
-        F.row_number().over(w).alias("rn"),
-        F.sum(F.when(good, F.lit(0)).otherwise(F.lit(1))).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("island"),
-    )
+    marked = _numbered(player_games, game_table, {"island": F.when(good, F.lit(0)).otherwise(F.lit(1))}).withColumn("good", good)
     runs = marked.where("good").groupBy("player_id", "island").agg(
         F.count(F.lit(1)).alias("length"), F.min(F.struct("rn", "game_id")).alias("first"))
     best = runs.groupBy("player_id").agg(
         F.max(F.struct(F.col("length"), (-F.col("first.rn")).alias("neg_rn"),
                        F.col("first.game_id").alias("game_id"))).alias("b"))
-    players = rows.select("player_id").distinct()
+    players = marked.select("player_id").distinct()
     out = players.join(best, "player_id", "left")
     return out.select(
         "player_id",
@@ -176,14 +174,9 @@ def scoring_streaks_of(player_games: DataFrame, game_table: DataFrame, threshold
 
 def rolling_scoring(player_games: DataFrame, game_table: DataFrame, window_games: int = 10) -> DataFrame:
     """For every dated player game, the mean points over it and the nine games before it."""
-    rows = dated_rows(player_games.select("player_id", "game_id", "team_id", "pts"), game_table)
-    w = (Window.partitionBy("player_id").orderBy(*_player_order())
-         .rowsBetween(-(window_games - 1), Window.currentRow))
-    return rows.select(
-        "player_id", "game_id", "game_date",
-        F.count(F.lit(1)).over(w).cast("int").alias("games_in_window"),
-        F.avg(_zero("pts")).over(w).alias("rolling_pts"),
-    )
+    return moving(_numbered(player_games, game_table, {}), "player_id", "rn", window_games, {
+        "games_in_window": F.count(F.lit(1)), "rolling_pts": F.avg(_zero("pts")),
+    }).select("player_id", "game_id", "game_date", F.col("games_in_window").cast("int").alias("games_in_window"), "rolling_pts")
 
 
 def draft_class(players: DataFrame, player_games: DataFrame) -> DataFrame:
@@ -225,8 +218,7 @@ def late_arrivals(details: DataFrame, games: DataFrame, max_days: int = 7) -> Da
 def quarantine(details: DataFrame, players: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     """Every raw row with the first reason that rejects it, or NULL when it is accepted."""
     def marker(df: DataFrame, key: str, name: str) -> DataFrame:
-        keys = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
-        return broadcast_if_small(keys) if key == "team_id" else keys
+        return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
 
     rows = details.select("game_id", "player_id", "team_id", "ingested_at", "min", "fgm", "fga",
                           "fg3m", "fg3a", "ftm", "fta")
@@ -251,10 +243,12 @@ def quarantine(details: DataFrame, players: DataFrame, games: DataFrame, teams:
     return rows.select("game_id", "player_id", "team_id", "ingested_at", reason.alias("reason"))
 
 
-def write_quarantine(split: DataFrame, accepted_path: str, quarantined_path: str) -> None:
-    """Writes accepted rows and quarantined rows (with their reason) as two tables."""
-    split.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(accepted_path)
-    split.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantined_path)
+def write_quarantine(split: DataFrame) -> DataFrame:
+    """Writes accepted and quarantined rows as two tables into the shared folder and returns the rows of both."""
+    split = materialize(split)
+    accepted = written(split.where("reason is null").drop("reason"), "accepted-box-scores")
+    quarantined = written(split.where("reason is not null"), "quarantined-box-scores")
+    return accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
 
 
 # Jobs over a folder of raw inputs.
@@ -331,5 +325,6 @@ def late_box_score_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_box_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Splits raw box scores into accepted and quarantined rows, written apart."""
     t = RawInputs(spark, source_dir)
-    return quarantine(t.game_details, build_players(t.player_ids, t.player_responses), t.games, t.teams)
+    return write_quarantine(quarantine(t.game_details, build_players(t.player_ids, t.player_responses), t.games, t.teams))

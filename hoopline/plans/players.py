@@ -18,6 +18,7 @@ from hoopline.operators.cleaning import activity_status, career_span
 from hoopline.operators.joins import keep_keys
 from hoopline.plans import sql_text
 from hoopline.schemas import PROFILE_TEXT_FIELDS
+from hoopline.session import written
 from hoopline.sources.tables import RawInputs
 
 DEFAULT_AS_OF_YEAR = 2023
@@ -145,9 +146,9 @@ def build_player_dimension(spark: SparkSession, source_dir: str, as_of_year: int
 
 
 def player_profile_history(spark: SparkSession, source_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
-    """Profile versions with validity intervals, from repeated fetches."""
+    """Writes all profile versions with their validity into the shared folder and returns them."""
     t = RawInputs(spark, source_dir)
-    return profile_history(t.player_ids, t.player_responses, as_of_year)
+    return written(profile_history(t.player_ids, t.player_responses, as_of_year), "profile-history")
 
 
 def player_id_list_scan(spark: SparkSession, source_dir: str) -> DataFrame:

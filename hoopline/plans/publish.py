@@ -69,7 +69,7 @@ def load_staging(spark: SparkSession, raw: RawInputs, ns: Namespace, run_id: str
     """
     entries = {}
     for name, (schema, keep_arrival) in STAGED_FEEDS.items():
-        path = ns.write(bind_declared(raw.table(name), schema, keep_arrival), STAGING, name, run_id)
+        path = ns.write(bind_declared(raw.as_delivered(name), schema, keep_arrival), STAGING, name, run_id)
         entries[name] = {"kind": STAGING, "location": path}
         if progress:
             progress("staged", name)

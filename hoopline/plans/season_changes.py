@@ -18,7 +18,7 @@ from hoopline.plans.player_analytics_sql import SEASON_TOTALS_ALL_TEAMS_SQL
 from hoopline.plans.players import build_players
 from hoopline.plans.season_stats import SEASON_KEYS, season_stats
 from hoopline.schemas import SEASON_STATS_COLUMNS
-from hoopline.session import fresh_path
+from hoopline.session import written
 from hoopline.sources.tables import RawInputs
 
 CUTOFF = "2021-01-01T00:00:00+00:00"
@@ -71,13 +71,10 @@ class LabelledTables:
     games: DataFrame
     season_stats: DataFrame
 
-    def written(self, spark: SparkSession) -> LabelledTables:
-        """Writes the three tables to new folders of the shared folder and reads them back."""
-        paths = []
-        for name in ("seasons", "games", "season_stats"):
-            paths.append(fresh_path(spark, name))
-            getattr(self, name).write.parquet(paths[-1])
-        return LabelledTables(*[spark.read.parquet(p) for p in paths])
+    def written(self) -> LabelledTables:
+        """Writes the three tables into the shared folder and reads them back."""
+        return LabelledTables(written(self.seasons, "seasons"), written(self.games, "games"),
+                              written(self.season_stats, "season-stats"))
 
 
 def extend_calendar(tables: LabelledTables, periods: DataFrame, player_games: DataFrame, teams: DataFrame) -> LabelledTables:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from hoopline.functions.dates import month_text
 from hoopline.functions.numbers import decimal_to_int, round_half_even
 from hoopline.functions.text import null_if_missing
-from hoopline.operators.joins import broadcast_if_small
 from hoopline.plans.box_scores import build_player_games_unprofiled, player_games_from
 from hoopline.plans.games import build_games, scored_games
 from hoopline.plans.season_stats import with_periods
@@ -159,7 +158,7 @@ def roster_sizes(rows_with_periods: DataFrame) -> DataFrame:
 
 def abbreviation_mismatches(details: DataFrame, teams: DataFrame) -> DataFrame:
     """Box-score rows whose team abbreviation differs from the team table's (exact comparison)."""
-    t = broadcast_if_small(teams.select("team_id", F.col("abbreviation").alias("expected")))
+    t = teams.select("team_id", F.col("abbreviation").alias("expected"))
     rows = details.select("team_id", "team_abbreviation").join(t, "team_id", "inner")
     rows = rows.where(~F.col("team_abbreviation").eqNullSafe(F.col("expected")))
     return rows.groupBy("team_id", "team_abbreviation", "expected").agg(F.count(F.lit(1)).alias("rows"))

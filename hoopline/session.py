@@ -1,29 +1,10 @@
-"""Helpers that depend on the running session: size-checked broadcasts and shared folders."""
+"""Helpers for the shared folder of the running session."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side joined by broadcast must have at most this many rows.  Dimension
-# tables (teams, the calendar, its days) are far below it; anything above it
-# is joined by a shuffle, which adaptive execution may still turn into a
-# broadcast once it has measured the real size.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The size is checked with a bounded count (it reads at most
-    ``max_rows + 1`` rows), so the check stays cheap for large inputs.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
@@ -44,6 +25,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Writes a table to a new location under the shared folder and reads it back."""
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Writes a table that several passes will read to the shared checkpoint folder.
 

@@ -73,6 +73,10 @@ class RawInputs:
         df = read_table(self.spark, self.source_dir, name)
         return spread(df) if name in SPREAD_TABLES else df
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """An input with the column names of its own files, for binding by position."""
+        return self.spark.read.parquet(f"{self.source_dir.rstrip('/')}/{name}.parquet")
+
     @property
     def teams(self) -> DataFrame:
         return self.table("teams")

@@ -17,7 +17,7 @@ from hoopline.functions.dates import SECONDS_PER_DAY, epoch_seconds, midnight_ut
 from hoopline.functions.numbers import leading_number, round_half_even
 from hoopline.operators.aggregates import ratio_of_means
 from hoopline.operators.cleaning import delete_matching
-from hoopline.operators.joins import broadcast_if_small, keep_keys
+from hoopline.operators.joins import keep_keys
 from hoopline.plans.box_scores import clean_rows, typed_rows
 from hoopline.plans.games import feed_game_dates
 from hoopline.schemas import BOX_SCORE_COLUMNS, PLAYER_GAME_COLUMNS, SEASON_MEASURES, SEASON_PERCENTS, SEASON_STATS_COLUMNS
@@ -51,7 +51,7 @@ def season_sums_stream(feed: DataFrame, corrections: DataFrame, players: DataFra
     rows = clean_box_score_stream(feed, corrections, players)
     periods = game_table.select("game_id", "season", "season_type")
     rows = rows.join(periods, "game_id", "left")
-    rows = rows.join(broadcast_if_small(teams.select("team_id", "abbreviation")), "team_id", "left")
+    rows = rows.join(teams.select("team_id", "abbreviation"), "team_id", "left")
     measures = {m: (leading_number("min") if m == "min" else F.col(m).cast("double")) for m in SEASON_MEASURES}
     return rows.groupBy(*SEASON_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
