@@ -14,7 +14,7 @@ import tiktoken
 import xxhash
 
 from hoopline.llm import byte_bpe, decontamination, language_id, multiset_hash, secret_scan, simhash, toxicity
-from hoopline.llm.quotations import conversations
+from hoopline.llm.quotations import conversations, quotation_links
 from hoopline.llm.token_counts import context_limits
 
 ODD = [None, "", " ", "É", "a\x00b", "word " * 30_000, "x" * 50_000, "😀 mixed ÀÉ text 123"]
@@ -128,6 +128,18 @@ def test_replies_find_what_they_quote(spark):
         (5, 0, 5, None, "")]
 
 
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_replies_to_repeated_messages_stay_in_their_conversation(spark, ranges):
+    # Made-up messages; several conversations begin alike and share lines.
+    texts = {1: "Hello", 2: "Hi\n> Hello", 100: "Hello", 101: "How are you\n> Hello", 102: "Hello\n> Hello",
+             200: "Regards\nFirst plan", 201: "Regards\nSecond plan\nmore", 202: "Regards\nThird plan",
+             203: "Good\n> Regards\n> Second plan", 204: "Bye\n> Regards"}
+    rows = [(i, t) for i, t in texts.items()] + [(201, texts[201])] * 3
+    links = quotation_links(spark.createDataFrame(rows, "message_id bigint, text string"), ranges)
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (101, 100), (102, 100), (203, 201), (204, 202)]
+    assert quotation_links(spark.createDataFrame([], "message_id bigint, text string"), ranges).count() == 0
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     rows = spark.read.parquet(f"{source}/documents.parquet").orderBy("doc_id").collect()
