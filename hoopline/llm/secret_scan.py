@@ -4,8 +4,10 @@ Patterns find assignments (``password = ...``), access key ids and long hex
 strings.  On top of them, every base64 or hex candidate is decoded and kept
 only if what comes out is built like a credential:
 
-``pem``    a private key block whose body is a DER structure or an OpenSSH key
-``key``    bare base64 or hex text that decodes to such a private key
+``pem``    a private key block whose body is a DER structure or an OpenSSH key,
+           or whose header lines say that the body is encrypted
+``key``    bare base64 (on one or many lines) or hex text that decodes to such
+           a private key
 ``token``  a signed web token whose header is JSON and names an algorithm
 """
 
@@ -31,10 +33,16 @@ ASSIGNMENT = re.compile(
 ASSIGNED_WORD = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+# Line breaks may be written out as \\n, and "Name: value" lines may stand before the body.
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:(?:\s|\\[nr])*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+)"
+                 r"([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+ENCRYPTED = re.compile(r"Proc-Type:\x20*4\x20*,\x20*ENCRYPTED")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 # DER structures start with the byte 0x30 ("MI", "MH", "MC" and so on), OpenSSH keys with their name.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{40,}={0,2}")
+BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P][A-Za-z0-9+/]{14}|b3BlbnNzaC1rZXkt)")
+DIGITS = re.compile(r"[A-Za-z0-9+/]+")
+LINE_BREAK = re.compile(r"[ \t]*+(?:[\r\n]|\\[nr])(?:\s|\\[nr])*+")
+KEY_END = re.compile(r"(?![A-Za-z0-9+/])={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 OPENSSH_NAME = b"openssh-key-v1\x00"
@@ -96,6 +104,58 @@ def is_private_key(data: bytes) -> bool:
     return False
 
 
+def _stated_size(data: bytes) -> int:
+    """How many bytes a DER structure or OpenSSH key takes by its own account; 0 if it cannot be a private key."""
+    if data.startswith(OPENSSH_NAME):
+        at, left = len(OPENSSH_NAME), 3
+        while left:  # cipher, key derivation and its options
+            at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
+        left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4  # public keys, then the private part
+        while left and at < len(data):
+            at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
+        return min(at, len(data))
+    wide = data[1] & 0x7F if data[1] & 0x80 else 0
+    # A version or an algorithm comes first.
+    if data[0] != 0x30 or wide > 4 or data[2 + wide] not in (0x02, 0x30):
+        return 0
+    return 2 + wide + (int.from_bytes(data[2:2 + wide]) if wide else data[1])
+
+
+def _digits(text: str, at: int, most: int) -> tuple[str, int]:
+    """Up to ``most`` base64 digits from ``at`` on, over line breaks and indentation, and where they end."""
+    parts, end = [], at
+    while most and (run := DIGITS.match(text, at)):
+        parts.append(run[0][:most])
+        most, end = most - len(parts[-1]), at + len(parts[-1])
+        if not (line_break := LINE_BREAK.match(text, run.end())):
+            break
+        at = line_break.end()
+    return "".join(parts), end
+
+
+def base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of private keys in bare base64, on one line or wrapped."""
+    done = ended = 0  # where the last key ends, and the last lines that were too few for what they began with
+    for m in BASE64_KEY.finditer(text):
+        start = m.start()
+        if start < done:
+            continue
+        if m[0].startswith("M"):
+            head = m[0]
+        else:
+            head = _digits(text, start, len(text))[0]
+            head = head[:len(head) - (len(head) % 4 == 1)]
+        size = -(-_stated_size(_decoded(head)) * 4 // 3)
+        if not size or start < ended < start + size:
+            continue
+        digits, end = _digits(text, start, size)
+        if len(digits) < size:
+            ended = end
+        elif (after := KEY_END.match(text, end)) and (data := _decoded(digits)) and is_private_key(data):
+            done = after.end()
+            yield start, done
+
+
 def is_token_header(part: str) -> bool:
     """Whether the first part of a signed token is a JSON object that names an algorithm."""
     data = _decoded(part, url_safe=True)
@@ -123,15 +183,13 @@ def confirmed_spans(text: str) -> Iterator[tuple[int, int, str]]:
     blocks = []
     if "-----BEGIN " in text:
         for m in PEM.finditer(text):
-            data = _decoded(re.sub(r"\\[nr]|\s", "", m[2]))
-            if data and is_private_key(data):
+            data = _decoded(re.sub(r"\\[nr]|\s", "", m[3]))
+            if data and (ENCRYPTED.search(m[2]) or is_private_key(data)):
                 blocks.append(m.span())
                 yield *m.span(), "pem"
-    for m in BASE64_KEY.finditer(text):
-        if not any(a <= m.start() < b for a, b in blocks):
-            data = _decoded(m[0])
-            if data and is_private_key(data):
-                yield *m.span(), "key"
+    for start, end in base64_keys(text):
+        if not any(a <= start < b for a, b in blocks):
+            yield start, end, "key"
     for m in HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             yield *m.span(), "key"

@@ -87,6 +87,27 @@ def test_secrets_are_confirmed_by_their_structure():
     assert secret_scan.scan_text(None) == (0, 0, 0, "", "")
 
 
+def test_wrapped_and_encrypted_keys_are_found_whole():
+    # Made-up keys: the structure is right, the numbers are not those of any key.
+    inner = b"\x02\x01\x00" + b"".join(b"\x02\x40" + bytes([i + 1] * 64) for i in range(8))
+    der = b"\x30\x82" + len(inner).to_bytes(2) + inner
+    parts = [b"none", b"none", b"", b"public" * 9, b"private" * 40]
+    sized = [len(p).to_bytes(4) + p for p in parts]
+    openssh = secret_scan.OPENSSH_NAME + b"".join(sized[:3]) + b"\x00\x00\x00\x01" + b"".join(sized[3:])
+    for key in (der, openssh):
+        body = base64.b64encode(key).decode()
+        for width in (20, 64, 76, 5000):
+            for between in ("\n", "\r\n    ", "\\n"):
+                lines = between.join(re.findall(f".{{1,{width}}}", body))
+                assert secret_scan.redact(f"before\n{lines}\nafter") == "before\n[secret]\nafter"
+        assert secret_scan.redact(f"{body[:200]}\n.") == f"{body[:200]}\n." or key is openssh
+    block = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF"
+             f"\n\n{base64.b64encode(bytes(range(160))).decode()}\n-----END RSA PRIVATE KEY-----")
+    for text in (block, block.replace("\n", "\\n"), block.replace("\n", "\r\n")):
+        assert secret_scan.redact(f"a {text} b") == "a [secret] b"
+    assert "pem" not in secret_scan.scan_text(block.replace("4,ENCRYPTED", "4,CLEAR"))[4]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(5)
     base = [rng.choice("abcdefghij") * 3 for _ in range(400)]
