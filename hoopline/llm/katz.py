@@ -8,7 +8,8 @@ are the model's table: each holds whole histories, so it can discount their
 counts by Good-Turing, work out backoff weights that make the probabilities
 of every history sum to 1, and score the tokens it was sent.  Histories too
 frequent for one bucket are split by the following word, and their sums are
-added up before the weights are worked out.
+added up before the weights are worked out.  A pair that a chunk repeats many
+times is sent once, with its count; its probability is sent back to the chunk.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from hoopline.session import materialize
 
 CHUNK_TOKENS = 700_000
 SPLIT_TOKENS = 1_000_000  # a history that occurs more often is split
+REPEATED = 32  # a pair that occurs as often in a chunk is sent once
 CUTOFF = 5  # higher counts are not discounted
 END = b""  # no word is empty
 START = -1
@@ -142,11 +144,13 @@ def _counted_words(buckets: int):
     return count
 
 
-# What a bucket gets of a chunk; one bucket also gets what single words say about the chunk's texts.
+# What a bucket gets of a chunk.  ``doc`` is twice the text's place in the chunk, plus 1 if it is held out; for a repeated
+# pair it is -1 less the number of times to learn from.  One bucket also gets, for the way back, what single words say
+# about the chunk's texts and where its repeated pairs stand.
 SENT = ["history", "word", "count", "doc", "parts", "single"]
 
 
-def _dealt_tokens(buckets: int, split_tokens: int):
+def _dealt_tokens(buckets: int, split_tokens: int, repeated: int):
     """Sends each token, with its history, to a bucket; ``sent`` is packed by column."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,25 +164,36 @@ def _dealt_tokens(buckets: int, split_tokens: int):
                 word, count = numbers[codes], counts[codes]
                 first = np.cumsum(lengths) - lengths
                 history, often = np.roll(word, 1), np.roll(count, 1)
-                history[first], often[first] = START, np.iinfo(np.int64).max
+                # The start of a text is as frequent as its end.
+                history[first], often[first] = START, count[first + lengths - 1]
                 doc = np.repeat(np.arange(len(lengths)) * 2 + np.asarray(r.held), lengths)
-                # The start of a text is as frequent as texts are; it is split as much as the most frequent words.
-                parts = np.where(history == START, 16, 1 + often // split_tokens)
+                parts = np.where(history == START, 16, 1) + often // split_tokens
                 to = (history * 0x9E3779B1 + word % parts * 0x85EBCA6B >> 7) % buckets
                 order = np.lexsort((word, history, to))
+                h, w, doc = history[order], word[order], doc[order]
+                new = np.append(True, (h[1:] != h[:-1]) | (w[1:] != w[:-1]))
+                pair = np.cumsum(new) - 1
+                many = (np.bincount(pair) >= repeated)[pair]
+                # Where repeated pairs stand: their number in this order and the text, and how often.
+                stands, times = np.unique((np.cumsum(new & many)[many] - 1) * len(lengths) + doc[many] // 2, return_counts=True)
+                doc = np.where(many, -1 - np.bincount(pair, doc % 2 == 0).astype(np.int64)[pair], doc)
+                sent = ~many | new
+                order, doc = order[sent], doc[sent]
                 cuts = np.searchsorted(to[order], np.arange(buckets + 1))
                 rows = [(r.chunk, b, pack_rising(history[order[i:j]]), pack_rising(word[order[i:j]]),
-                         pack_rising(count[order[i:j]]), *(pack(x[order[i:j]]) for x in (doc, parts)), None)
+                         pack_rising(count[order[i:j]]), pack(doc[i:j]), pack(parts[order[i:j]]), None)
                         for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
                 known = np.add.reduceat(count > 0, first, dtype=np.int64)
                 single = np.add.reduceat(np.log10(count + 1), first)
-                rows[0] = (*rows[0][:-1], pack(np.concatenate([known, np.rint(single * FINE).astype(np.int64)])))
+                back = xxhash.xxh64_intdigest(r.chunk) % len(rows)
+                rows[back] = (*rows[back][:-1], pack(np.concatenate([
+                    known, np.rint(single * FINE).astype(np.int64), np.diff(stands, prepend=0), times])))
                 yield pd.DataFrame(rows, columns=["chunk", "bucket", *SENT])
     return deal
 
 
 def _pairs(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """For the tokens of a bucket: their pair; for its pairs: history, count, the word's count and if the history is split."""
+    """For what was sent to a bucket: their pair; for its pairs: history, count, the word's count and if the history is split."""
     history, word, count = (np.concatenate([np.cumsum(unpack(x)) for x in rows[c]]) for c in ("history", "word", "count"))
     doc, parts = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("doc", "parts"))
     order = np.lexsort((word, history))
@@ -187,7 +202,8 @@ def _pairs(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
     pair = np.empty(len(order), np.int64)
     pair[order] = np.cumsum(new) - 1
     heads = order[new]
-    return pair, doc, history[heads], np.bincount(pair, doc % 2 == 0).astype(np.int64), count[heads], parts[heads] > 1
+    learnt = np.where(doc < 0, -1 - doc, doc % 2 == 0)
+    return pair, doc, history[heads], np.bincount(pair, learnt).astype(np.int64), count[heads], parts[heads] > 1
 
 
 def _sums(pairs: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
@@ -213,7 +229,7 @@ class _Unigrams:
 
 
 def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKENS,
-          split_tokens: int = SPLIT_TOKENS) -> DataFrame:
+          split_tokens: int = SPLIT_TOKENS, repeated: int = REPEATED) -> DataFrame:
     """Scores every whole text with a model learnt from those that are not held out.
 
     Returns a row per row of ``documents`` (``doc_id, text``): ``doc_id,
@@ -222,7 +238,8 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
     count) and ``score`` (the model), both log10.  A missing text is an empty
     one, which is one token: its end.  Without texts to learn from every
     token is unknown.  ``chunk_tokens`` bounds what one row holds beyond a
-    single text, ``split_tokens`` is how often a history may occur unsplit.
+    single text, ``split_tokens`` is how often a history may occur unsplit,
+    and pairs that a chunk has ``repeated`` times or more are sent once.
     """
     chunks = materialize(documents.select("doc_id", "text", held_out.alias("held_out")).mapInPandas(
         _chunks(chunk_tokens), "chunk string, doc_ids array<bigint>, held array<boolean>, lengths array<int>, "
@@ -242,7 +259,7 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
     answered = chunks.drop("doc_ids", "words", "learnt").join(answers.groupBy("chunk").agg(F.collect_list(F.struct("places", "numbers", "counts")).alias("answers")), "chunk")
     packed = ", ".join(f"{c} binary" for c in SENT)
     sent = answered.select("chunk", "held", "lengths", "codes", "answers").mapInPandas(
-        _dealt_tokens(buckets, split_tokens), f"chunk string, bucket int, {packed}")
+        _dealt_tokens(buckets, split_tokens, repeated), f"chunk string, bucket int, {packed}")
     table = (sent.groupBy("bucket").agg(F.collect_list(F.struct("chunk", *SENT)).alias("sent"))
              .persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -266,13 +283,13 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
 
     def ready(sums: dict[str, np.ndarray]) -> pd.DataFrame:
         return pd.DataFrame({"chunk": list(sums), "sums": [pack(np.rint(x * FINE).astype(np.int64)) for x in sums.values()],
-                             "single": [None] * len(sums)})
+                             "single": [None] * len(sums), "bucket": [None] * len(sums), "repeated": [None] * len(sums)})
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gathered: dict[str, np.ndarray] = {}  # by chunk, what the task's buckets add to the score of each text
         for batch in batches:
-            for rows in batch["sent"]:
-                rows = pd.DataFrame(list(rows))
+            for bucket, rows in zip(batch["bucket"], batch["sent"]):
+                rows, answers = pd.DataFrame(list(rows)), []
                 pair, doc, history, counts, own, split = _pairs(rows)
                 single = unigrams(own)
                 names, number = np.unique(history, return_inverse=True)
@@ -284,16 +301,20 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
                 backoff = (1 - seen_mass / often) / (1 - sums[:, CUTOFF + 2])
                 found = np.log10(np.where(counts > 0, _discounted(counts, factors) / often[number], backoff[number] * single))
                 cuts = np.cumsum([len(unpack(d)) for d in rows["doc"]])[:-1]
-                for chunk, alone, docs, values in zip(rows["chunk"], rows["single"], np.split(doc // 2, cuts),
+                for chunk, alone, docs, values in zip(rows["chunk"], rows["single"], np.split(doc, cuts),
                                                       np.split(found[pair], cuts)):
-                    sums = np.bincount(docs, values)
+                    many = docs < 0
+                    back = pack(np.rint(values[many] * FINE).astype(np.int64)) if many.any() else None
+                    if back is not None or alone is not None:
+                        answers.append((chunk, None, alone, bucket, back))
+                    sums = np.bincount(docs[~many] // 2, values[~many])
                     if chunk in gathered:
                         few, many = sorted((gathered[chunk], sums), key=len)
                         many[:len(few)] += few
                         sums = many
                     gathered[chunk] = sums
-                    if alone is not None:
-                        yield pd.DataFrame({"chunk": [chunk], "sums": [None], "single": [alone]})
+                if answers:
+                    yield pd.DataFrame(answers, columns=["chunk", "sums", "single", "bucket", "repeated"])
                 if sum(map(len, gathered.values())) > GATHERED:
                     yield ready(gathered)
                     gathered = {}
@@ -304,7 +325,12 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
         lengths, scores = np.asarray(own["lengths"].iloc[0], np.int64), np.zeros(len(own["lengths"].iloc[0]))
         for sums in map(unpack, parts["sums"].dropna()):
             scores[:len(sums)] += sums / FINE
-        known, single = np.split(unpack(parts["single"].dropna().iloc[0]), 2)
+        known, single, rest = np.split(unpack(parts["single"].dropna().iloc[0]), [len(lengths), 2 * len(lengths)])
+        if len(rest):
+            steps, times = np.split(rest, 2)
+            number, doc = np.divmod(np.cumsum(steps), len(lengths))
+            values = np.concatenate([unpack(x) for x in parts.sort_values("bucket")["repeated"].dropna()])
+            scores += np.bincount(doc, values[number] * times, len(lengths)) / FINE
         return pd.DataFrame({
             "doc_id": pd.array(own["doc_ids"].iloc[0], "Int64"), "held_out": own["held"].iloc[0], "n_tokens": lengths,
             "n_known": known, "train_tokens": total,
@@ -312,7 +338,7 @@ def score(documents: DataFrame, held_out: Column, chunk_tokens: int = CHUNK_TOKE
 
     named = chunks.select("chunk", "doc_ids", "held", "lengths")
     return named.groupBy("chunk").cogroup(table.mapInPandas(
-        scored, "chunk string, sums binary, single binary")
+        scored, "chunk string, sums binary, single binary, bucket int, repeated binary")
         .groupBy("chunk")).applyInPandas(
         finished, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                   "base_score double, score double")

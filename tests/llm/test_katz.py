@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +63,8 @@ def _scored(spark, train, held, **sizes):
     return [got[r[0]] for r in rows]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"chunk_tokens": 25, "split_tokens": 20}])
+@pytest.mark.parametrize("sizes", [{}, {"chunk_tokens": 25, "split_tokens": 20},
+                                   {"chunk_tokens": 60, "split_tokens": 20, "repeated": 2}])
 def test_scores_equal_plain_loops(spark, sizes):
     expected, after, words, histories = _plain(TEXTS, TEXTS + HELD)
     for got, want in zip(_scored(spark, TEXTS, HELD, **sizes), expected):
@@ -72,6 +74,14 @@ def test_scores_equal_plain_loops(spark, sizes):
         assert sum(after(history, w) for w in [*words, b"unknown"]) == pytest.approx(1)
 
 
+def test_a_repeated_pair_is_sent_once():
+    codes = np.array([0] * 5000 + [1])
+    answer = {"places": katz.pack_rising(np.arange(2)), "numbers": katz.pack(np.arange(2)), "counts": katz.pack(np.array([5000, 1]))}
+    chunk = pd.DataFrame({"chunk": ["0-0"], "held": [[False]], "lengths": [[5001]], "codes": [katz.pack(codes)], "answers": [[answer]]})
+    sent = pd.concat(katz._dealt_tokens(8, 1000, katz.REPEATED)(iter([chunk])))
+    assert sorted(x for doc in sent["doc"] for x in katz.unpack(doc)) == [-5000, 0, 0]
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     for got in _scored(spark, [], HELD):
         assert got[1:3] == (0, 0) and got[4] == pytest.approx(0)
