@@ -120,11 +120,21 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     yield pd.DataFrame({"slot": np.arange(SLOTS + 1), "n": np.append(held, total)})
 
 
+def sampled(rows: DataFrame, per_language: int) -> DataFrame:
+    """Up to ``per_language`` different texts of each language in ``text, lang``, those with the lowest hashes."""
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    lowest = (hashed.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(by_hash))
+              .where(F.col("rank") <= per_language).drop("rank"))
+    return (hashed.join(F.broadcast(lowest), ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"])
+            .select("text", "lang"))
+
+
 def fit(training: DataFrame, k: int = 4, per_language: int = 1000) -> LanguageModel:
     """Learns from ``text, lang``; rows without a language are left out.
 
     The weights of grams come from all rows, the ``k`` centroids of a
-    language from up to ``per_language`` of its texts, chosen by a hash.
+    language from up to ``per_language`` of its different texts, chosen by a hash.
     """
     rows = training.where("lang is not null").select("text", "lang")
     held = np.zeros(SLOTS + 1)
@@ -140,9 +150,7 @@ def fit(training: DataFrame, k: int = 4, per_language: int = 1000) -> LanguageMo
         found, limits = clusters(np.array(rows), k)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.tobytes() for c in found], "least": limits})
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = rows.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= per_language)
-    fitted = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, least double").collect()
+    fitted = sampled(rows, per_language).groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, least double").collect()
     return _model(idf, [(r["lang"], np.frombuffer(r["centroid"])[None], np.array([r["least"]]))
                         for r in sorted(fitted, key=lambda r: (r["lang"], bytes(r["centroid"])))])
 

@@ -174,6 +174,12 @@ def test_languages_and_toxicity_on_held_out_texts(spark, data_root):
 
 
 
+def test_the_language_sample_takes_copies_once(spark):
+    rows = [(f"text {i}", "en") for i in range(30)] * 50 + [("text 1", "de")]
+    got = language_id.sampled(spark.createDataFrame(rows, "text string, lang string"), 20).collect()
+    assert len(got) == len(set(got)) == 21
+
+
 def test_the_labelled_sample_takes_copies_once_and_both_labels_alike(spark):
     texts = [(i, f"text {i}", "en") for i in range(4000)] + [(9000 + i, "copied text", None) for i in range(2000)]
     documents = spark.createDataFrame([*texts, texts[0], (None, "no id", "en"), (1, None, "en")],
