@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from hoopline.llm import (
     byte_bpe,
     decontamination,
+    exact_dedup,
+    hard_negatives,
     katz,
     language_id,
     multiset_hash,
+    ranked_search,
     secret_scan,
     simhash,
     token_counts,
@@ -133,3 +136,21 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """The log probability of each document under a language model of six sevenths of them."""
     return katz.score(read_documents(spark, source_dir), in_fold("doc_id", 7, 2))
+
+
+def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of them stays."""
+    found = exact_dedup.find_copies(spark, f"{source_dir.rstrip('/')}/documents.parquet")
+    return found.withColumnRenamed("digest", "text_sha256")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, word for word."""
+    return ranked_search.ranked(read_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding.  A seventh of the labels is shifted by one, as wrong labels would be."""
+    rows = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", shifted), F.col("vec_id") % 50 == 0)
