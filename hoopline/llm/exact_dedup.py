@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from hoopline.session import fresh_path, written
 from hoopline.streaming.sinks import read_latest, run_available, start_append, start_changes
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB; a batch saves what it changed, and no disk is reserved beforehand for each of the partitions.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # The rows of one group meet their group's facts in this many places, so that no task gets a very large group whole.
 PARTS = 32
 ARRIVED = "digest string, length int, doc_id bigint, file string, row bigint"
@@ -68,12 +72,14 @@ def seen_digests(arrived: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def take_in(spark: SparkSession, path: str, folder: str, digest: Callable[[Column], Column] = sha256,
