@@ -73,8 +73,12 @@ def load_staging(spark: SparkSession, raw: RawInputs, ns: Namespace, run_id: str
         entries[name] = {"kind": STAGING, "location": path}
         if progress:
             progress("staged", name)
-    current = {n: e for n, e in ns.entries().items() if e["kind"] != STAGING}
+    before = ns.entries()
+    current = {n: e for n, e in before.items() if e["kind"] != STAGING}
     ns.commit({**current, **{staging_name(n): e for n, e in entries.items()}}, run_id)
+    for e in before.values():
+        if e["kind"] == STAGING:  # replaced by this run's
+            delete_path(spark, e["location"])
     return entries
 
 
@@ -141,14 +145,27 @@ def publish(
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def reset_namespace(ns: Namespace) -> None:
-    """Empties the namespace: the next catalog generation lists no table."""
-    ns.commit({}, new_run_id())
+def drop_tables(ns: Namespace, kind: str | None = None) -> list[str]:
+    """Drops the tables of one kind, or all, and their data.
+
+    The list without them is written first, so a stopped run leaves files that
+    no table names, never a table without files.  Returns the locations of
+    dropped data that is still there because another process wrote it.
+    """
+    entries = ns.entries()
+    dropped = {n: e for n, e in entries.items() if kind is None or e["kind"] == kind}
+    ns.commit({n: e for n, e in entries.items() if n not in dropped}, new_run_id())
+    return [e["location"] for e in dropped.values() if not delete_path(ns.spark, e["location"])]
+
+
+def reset_namespace(ns: Namespace) -> list[str]:
+    """Drops every table; returns the locations of data that another process wrote, for an operator to delete."""
+    return drop_tables(ns)
 
 
 def drop_staging(ns: Namespace) -> None:
-    """Removes every staging table from the namespace's table list."""
-    ns.commit({n: e for n, e in ns.entries().items() if e["kind"] != STAGING}, new_run_id())
+    """Drops every staging table."""
+    drop_tables(ns, STAGING)
 
 
 def remaining_tables(spark: SparkSession, ns: Namespace) -> DataFrame:

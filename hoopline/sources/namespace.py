@@ -32,12 +32,23 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Deletes a folder through the cluster's file system (local, HDFS or object store)."""
+# Locations of table data that this process wrote; nothing else is ever deleted.
+_made_here: set[str] = set()
+
+
+def delete_path(spark: SparkSession, path: str) -> bool:
+    """Deletes table data that this process wrote, through the cluster's file system (local, HDFS or object store).
+
+    Data that another process wrote is left alone; returns whether it was deleted.
+    """
+    if path not in _made_here:
+        return False
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(jpath, True)
+    _made_here.discard(path)
+    return True
 
 
 @dataclass(frozen=True)
@@ -96,5 +107,6 @@ class Namespace:
     def write(self, df: DataFrame, kind: str, table: str, run_id: str) -> str:
         """Writes a table's data to its write-once location and returns the location."""
         path = self.location(kind, table, run_id)
+        _made_here.add(path)
         df.write.mode("errorifexists").parquet(path)
         return path

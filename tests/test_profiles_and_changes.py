@@ -9,7 +9,7 @@ from hoopline.plans.models import player_position_classifier
 from hoopline.plans.profile_exports import DOCUMENT_ENTRIES_SQL, fetch_status, player_profile_documents
 from hoopline.plans.season_changes import change_report, season_stats_change_report
 from hoopline.schemas import SEASON_STATS_COLUMNS
-from hoopline.sources.csv import read_key_list
+from hoopline.sources.csv import read_csv_inferred, read_key_list
 
 
 def test_documents_hold_every_season_in_order(spark, data_root):
@@ -52,3 +52,15 @@ def test_positions_follow_from_the_box_scores_of_others(spark, data_root):
     right = (listed.listed_group == listed.predicted_group).mean()
     assert right >= listed.listed_group.value_counts(normalize=True).max() + 0.2
     assert set(rows.predicted_group) <= {"Guard", "Forward", "Center"} and rows.player_id.is_unique
+
+
+def test_an_inferred_scan_finds_types_and_keeps_values(spark, tmp_path):
+    (tmp_path / "games.csv").write_text(
+        'GAME_DATE,GAME_ID,PTS,PCT,NOTE,AT,WON\n2021-01-10,7,101.0,0.5,"a ""b"",\nc",2021-01-10 03:00:00,true\n,22000000000,,1,,,\n')
+    found = read_csv_inferred(spark, str(tmp_path / "games.csv"))
+    assert dict(found.dtypes) == {"GAME_DATE": "date", "GAME_ID": "bigint", "PTS": "double", "PCT": "double", "NOTE": "string",
+                                  "AT": "timestamp", "WON": "boolean"}
+    first, second = found.collect()
+    assert (str(first["GAME_DATE"]), first["GAME_ID"], first["PTS"], first["NOTE"], first["WON"]) == (
+        "2021-01-10", 7, 101.0, 'a "b",\nc', True)
+    assert second["GAME_ID"] == 22_000_000_000 and second["PTS"] is None and second["GAME_DATE"] is None

@@ -3,9 +3,12 @@
 import datetime
 import json
 import tempfile
+from pathlib import Path
 
+from hoopline.plans import publish
 from hoopline.plans.publish import publish_all_tables
 from hoopline.schemas import BOX_SCORE_COLUMNS, GAME_COLUMNS, TEAM_COLUMNS
+from hoopline.sources import namespace
 from hoopline.sources.namespace import Namespace
 from hoopline.sources.tables import RAW_SCHEMAS
 
@@ -99,3 +102,40 @@ def test_reset_leaves_exactly_the_six_tables_and_a_stopped_run_changes_nothing(s
     assert all(r["published"] for r in rerun)
     assert ns.tables() == names
     assert {t: sorted(map(tuple, ns.read(t).collect()), key=repr) for t in names} == before
+
+
+def _runs(warehouse):
+    """The folders of table data in a namespace, by table."""
+    return sorted(str(p.relative_to(warehouse).parent) for p in Path(warehouse).glob("*/*/run=*") if p.parts[-3] in ("data", "staging"))
+
+
+def test_a_reset_deletes_the_data_of_the_tables_it_drops(spark, monkeypatch):
+    clean = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
+    _write_raw(spark, clean)
+    six = sorted(f"data/{t}" for t in ("teams", "seasons", "players", "games", "player_game_stats", "season_stats"))
+    for _ in range(2):
+        publish.namespace_reset_and_cleanup(spark, clean, warehouse)
+        assert _runs(warehouse) == six
+    publish.load_staging_tables(spark, clean, warehouse)
+    publish.load_staging_tables(spark, clean, warehouse)
+    assert _runs(warehouse) == sorted([*six, *(f"staging/{t}" for t in ("teams", "games", "game_details", "player_ids"))])
+    ns = Namespace(spark, warehouse)
+    publish.drop_staging(ns)
+    assert _runs(warehouse) == six
+    monkeypatch.setattr(namespace, "_made_here", set())  # as if another process had written the tables
+    left = publish.reset_namespace(ns)
+    assert ns.tables() == [] and len(left) == 6 and _runs(warehouse) == six
+
+
+def test_staging_counts_every_row_of_each_feed(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_raw(spark, source)
+    for table, copies in (("player_ids", 3), ("game_details", 2)):  # repeated rows count
+        rows = spark.createDataFrame(spark.read.parquet(f"{source}/{table}.parquet").collect() * copies, RAW_SCHEMAS[table])
+        rows.write.mode("append").parquet(f"{source}/{table}.parquet")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
+    counts = dict(map(tuple, publish.load_staging_tables(spark, source, warehouse).collect()))
+    assert counts == {"teams": 2, "games": 1, "game_details": 6, "player_ids": 8}
+    staged = Namespace(spark, warehouse).read("staging_player_ids")
+    assert sorted(r["player_id"] for r in staged.collect()) == [10] * 4 + [20] * 4
