@@ -56,14 +56,9 @@ def label_games(games: DataFrame, seasons: DataFrame) -> DataFrame:
     return range_join(g, periods, "game_date", "season_start", "season_end", ["season", "season_type"])
 
 
-def build_games(games: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Typed game rows labelled by the calendar; rows equal in all nine columns appear once.
-
-    Scores such as ``'112.0'`` become integers and a missing score (NULL,
-    ``''`` or ``'None'``) becomes NULL.  The feed's season column and the
-    arrival time play no part.
-    """
-    typed = games.select(
+def typed_games(games: DataFrame, *carried: str) -> DataFrame:
+    """The feed's games with dates and integer scores, and the ``carried`` columns as they are."""
+    return games.select(
         "game_id",
         as_date("game_date_est").alias("game_date_est"),
         "home_team_id",
@@ -71,11 +66,21 @@ def build_games(games: DataFrame, seasons: DataFrame) -> DataFrame:
         decimal_to_int(null_if_missing(F.col("pts_home"))).alias("pts_home"),
         decimal_to_int(null_if_missing(F.col("pts_away"))).alias("pts_away"),
         "home_team_wins",
+        *carried,
     )
+
+
+def build_games(games: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Typed game rows labelled by the calendar; rows equal in all nine columns appear once.
+
+    Scores such as ``'112.0'`` become integers and a missing score (NULL,
+    ``''`` or ``'None'``) becomes NULL.  The feed's season column and the
+    arrival time play no part.
+    """
     periods = seasons.select("season", "season_type",
                              F.col("season_start").cast("date").alias("season_start"),
                              F.col("season_end").cast("date").alias("season_end"))
-    labelled = range_join(typed, periods, "game_date_est", "season_start", "season_end",
+    labelled = range_join(typed_games(games), periods, "game_date_est", "season_start", "season_end",
                           ["season", "season_type"])
     return distinct_rows(labelled, GAME_TABLE_COLUMNS)
 
