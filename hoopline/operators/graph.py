@@ -1,6 +1,6 @@
-"""Graph operators on DataFrames: connected components and PageRank.
+"""Graph operators on DataFrames: connected components, shortest paths and PageRank.
 
-Both iterate joins and aggregations until nothing changes.  Every round's table is
+All iterate joins and aggregations until nothing changes.  Every round's table is
 checkpointed to the session's shared checkpoint folder, which cuts the
 lineage (plans stay small) and lets a lost executor recover from the last
 checkpoint instead of recomputing every round.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.session import ensure_checkpoint_dir
+from hoopline.session import ensure_checkpoint_dir, fresh_path
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -115,3 +115,32 @@ def pagerank(
             "node", "has_out", new.alias("rank"), F.abs(1 - F.col("rank") / new).alias("change")))
         change, dangling = ranks.agg(F.max("change"), F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
     return ranks.select("node", "rank")
+
+
+def shortest_paths(memberships: DataFrame, node: str, group: list[str], start: int | None) -> DataFrame:
+    """A shortest path from ``start`` to every node, over nodes that share a group.
+
+    Each round reaches the groups of the nodes reached last, and then all
+    members of these groups, so a group of k nodes costs k rows, never k * k
+    links.  Groups are left out once they are reached, and every round is
+    written to the shared folder.  Returns ``node, links, path`` (the nodes
+    from ``start`` on); both are NULL where no path exists.
+    """
+    spark = memberships.sparkSession
+    left = _checkpoint(memberships.select(F.col(node).alias("node"), F.struct(*group).alias("g")).distinct())
+    nodes = left.select("node").distinct()
+    folder, rounds = fresh_path(spark, "paths"), 0
+    reached = nodes.where(F.col("node") == F.lit(start)).select("node", F.array("node").alias("path"))
+    while True:
+        reached.write.parquet(f"{folder}/round={rounds}")
+        last = spark.read.schema(reached.schema).parquet(f"{folder}/round={rounds}")
+        if last.isEmpty():
+            break
+        rounds += 1
+        groups = left.join(last, "node").groupBy("g").agg(F.min("node").alias("via"))
+        found = left.join(groups, "g").join(last, "node", "left_anti").groupBy("node").agg(F.min("via").alias("via"))
+        reached = (found.join(last.withColumnRenamed("node", "via"), "via")
+                   .select("node", F.concat("path", F.array("node")).alias("path")))
+        left = _checkpoint(left.join(groups, "g", "left_anti"))
+    paths = spark.read.schema(reached.schema).parquet(folder)
+    return nodes.join(paths, "node", "left").select("node", (F.size("path") - 1).alias("links"), "path")

@@ -1,4 +1,4 @@
-"""Team strength: PageRank of wins, least-squares margin ratings, and teammate components.
+"""Team strength (PageRank of wins, least-squares margin ratings) and the graph of teammates.
 
 Ratings read the scored games: the distinct game rows with both scores,
 so a game labelled with two periods counts once.  A game that lacks a team's
@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.operators.graph import group_components, pagerank
+from hoopline.operators.graph import group_components, pagerank, shortest_paths
 from hoopline.operators.ratings import least_squares_ratings
 from hoopline.plans.box_scores import player_games_from
 from hoopline.plans.games import build_games, scored_games
+from hoopline.session import materialize
 from hoopline.sources.tables import RawInputs
 
 
@@ -47,6 +48,19 @@ def teammates(player_games: DataFrame) -> DataFrame:
                             ["game_id", "team_id"])
 
 
+def busiest_player(player_games: DataFrame) -> int | None:
+    """The player with the most rows, the smallest id of several."""
+    first = player_games.groupBy("player_id").count().orderBy(F.desc("count"), "player_id").first()
+    return first and first["player_id"]
+
+
+def teammate_chains(player_games: DataFrame, from_player: int | None = None) -> DataFrame:
+    """The shortest chain of teammates from one player (by default the busiest one) to every player."""
+    rows = materialize(player_games.select("player_id", "game_id", "team_id"))
+    start = busiest_player(rows) if from_player is None else from_player
+    return shortest_paths(rows, "player_id", ["game_id", "team_id"], start).toDF("player_id", "links", "chain")
+
+
 # Jobs over a folder of raw inputs.
 
 
@@ -65,3 +79,7 @@ def margin_based_team_ratings(spark: SparkSession, source_dir: str) -> DataFrame
 
 def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return teammates(player_games_from(RawInputs(spark, source_dir)))
+
+
+def shortest_teammate_chains(spark: SparkSession, source_dir: str, from_player: int | None = None) -> DataFrame:
+    return teammate_chains(player_games_from(RawInputs(spark, source_dir)), from_player)
