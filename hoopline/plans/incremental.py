@@ -44,11 +44,11 @@ def cutoff_micros(cutoff: str | datetime.datetime) -> int:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def rows_until(details: DataFrame, cutoff: str | datetime.datetime) -> DataFrame:
+def rows_until(details: DataFrame, cutoff: str | datetime.datetime, arrival: str = "ingested_at") -> DataFrame:
     """Raw rows that arrived at or before ``cutoff``."""
-    return details.where(F.unix_micros("ingested_at") <= F.lit(cutoff_micros(cutoff)))
+    return details.where(F.unix_micros(arrival) <= F.lit(cutoff_micros(cutoff)))
 
 
-def rows_after(details: DataFrame, cutoff: str | datetime.datetime) -> DataFrame:
+def rows_after(details: DataFrame, cutoff: str | datetime.datetime, arrival: str = "ingested_at") -> DataFrame:
     """Raw rows that arrived after ``cutoff``."""
-    return details.where(F.unix_micros("ingested_at") > F.lit(cutoff_micros(cutoff)))
+    return details.where(F.unix_micros(arrival) > F.lit(cutoff_micros(cutoff)))

@@ -9,10 +9,12 @@ from hoopline.plans import (
     box_score_audit,
     box_scores,
     games,
+    missing_games,
     player_analytics,
     player_analytics_sql,
     players,
     plus_minus,
+    rosters,
     schedule,
     season_changes,
     season_stats,
@@ -20,6 +22,7 @@ from hoopline.plans import (
     team_analytics,
     team_analytics_sql,
     team_comparisons,
+    team_form,
     validation,
     validation_sql,
 )
@@ -87,6 +90,10 @@ CASES = [
     (season_changes.player_scoring_improvement, season_changes.SCORING_IMPROVEMENT_SQL),
     (team_comparisons.team_back_to_back_scoring, team_comparisons.BACK_TO_BACK_SQL),
     (team_comparisons.team_record_with_and_without_player, team_comparisons.WITH_AND_WITHOUT_SQL),
+    (team_form.pregame_team_form, team_form.PREGAME_FORM_SQL),
+    (rosters.player_team_history, rosters.TEAM_HISTORY_SQL),
+    (rosters.three_player_combinations, rosters.COMBINATIONS_OF_THREE_SQL),
+    (missing_games.missing_games_from_box_scores, missing_games.REBUILT_RESULTS_SQL),
 ]
 
 
