@@ -74,16 +74,17 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
                       F.sum(F.length("window") + F.aggregate("items", F.lit(0), lambda n, i: n + F.length(i))).alias("bytes")).first()
     if (facts["bytes"] or 0) <= BROADCAST_BYTES:
         table = F.broadcast(table)
-    own = F.struct(F.lit(0).alias("start"), F.concat(F.lit(" "), "text_hash").alias("window"))
+    # The first entry of a document says how many words it has and matches nothing.  So documents without hits
+    # stay, and the rows of the windows need not carry the words of the text.
+    own = F.struct((-F.size("words")).alias("start"), F.concat(F.lit(" "), "text_hash").alias("window"))
     windows = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
-               .select("doc_id", "text_hash", F.size("words").alias("n_words"), F.explode(F.concat(
-                   # The first entry matches nothing and keeps documents without hits.
+               .select("doc_id", "text_hash", F.explode(F.concat(
                    F.array(own), *[_windows(n) for n in sorted(facts["lengths"])])).alias("w"))
-               .select("doc_id", "text_hash", "n_words", "w.*"))
+               .select("doc_id", "text_hash", "w.*"))
     hit = F.when(F.col("start") > 0, F.struct("start", "length"))
-    return (windows.join(table, "window", "left").where("start = 0 or length is not null")
-            .groupBy("doc_id", "text_hash", "n_words")
-            .agg(F.count_if(F.col("start") == 0).cast("int").alias("copies"),
+    return (windows.join(table, "window", "left").where("start <= 0 or length is not null")
+            .groupBy("doc_id", "text_hash")
+            .agg(F.count_if(F.col("start") <= 0).cast("int").alias("copies"), (-F.min("start")).alias("n_words"),
                  F.collect_set(hit).alias("hits"), F.flatten(F.collect_set("items")).alias("items"))
             .select("doc_id", "text_hash", F.col("n_words").cast("bigint").alias("n_words"),
                     _covered(F.col("hits")).alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"),
