@@ -17,7 +17,8 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 
@@ -33,8 +34,9 @@ ASSIGNMENT = re.compile(
 ASSIGNED_WORD = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Line breaks may be written out as \\n, and "Name: value" lines may stand before the body.
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:(?:\s|\\[nr])*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+)"
+# Line breaks may be written out as \\n, and "Name: value" lines may stand before the body, but no other mark.
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----"
+                 r"((?:(?:\s|\\[nr])*+[A-Za-z][A-Za-z0-9-]*+:(?:(?!-----)[^\r\n\\])*+)*+)"
                  r"([A-Za-z0-9+/=\s\\]+)-----END \1-----")
 ENCRYPTED = re.compile(r"Proc-Type:\x20*4\x20*,\x20*ENCRYPTED")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
@@ -46,6 +48,7 @@ KEY_END = re.compile(r"(?![A-Za-z0-9+/])={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 OPENSSH_NAME = b"openssh-key-v1\x00"
+ITEMS = 16
 
 
 def _decoded(text: str, url_safe: bool = False) -> bytes | None:
@@ -59,101 +62,138 @@ def _decoded(text: str, url_safe: bool = False) -> bytes | None:
         return None
 
 
-def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
-    """The (tag, content) items that fill ``data`` exactly, None if their lengths do not add up."""
-    items, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
+Read = Callable[[int, int], bytes]
+
+
+def _items(read: Read, at: int, end: int) -> list[tuple[int, int, int]] | None:
+    """(tag, start, end) of the DER items that fill a stretch exactly, None if their lengths do not add up.
+
+    Only their headers are read.  Nothing in a private key has more than ``ITEMS`` parts.
+    """
+    items = []
+    while at < end:
+        head = read(at, 6)
+        if len(head) < 2 or len(items) == ITEMS:
             return None
-        tag, size, at = data[at], data[at + 1], at + 2
+        size, at = head[1], at + 2
         if size & 0x80:
             wide = size & 0x7F
-            if not 1 <= wide <= 4 or at + wide > len(data):
+            if not 1 <= wide <= 4 or len(head) < 2 + wide:
                 return None
-            size, at = int.from_bytes(data[at:at + wide]), at + wide
-        if at + size > len(data):
-            return None
-        items.append((tag, data[at:at + size]))
+            size, at = int.from_bytes(head[2:2 + wide]), at + wide
+        items.append((head[0], at, at + size))
         at += size
-    return items
+    return items if at == end else None
+
+
+def _openssh_size(read: Read) -> int:
+    """How many bytes an OpenSSH key takes, the last of its parts perhaps cut off; 0 if it is none."""
+    at = len(OPENSSH_NAME)
+    for _ in range(3):  # cipher, key derivation and its options, each after its length
+        size = int.from_bytes(read(at, 4))
+        if size > 255:
+            return 0
+        at += 4 + size
+    count = read(at, 4)
+    at, left = at + 4, int.from_bytes(count) + 1  # public keys, then the private part
+    if len(count) < 4 or not 2 <= left <= 65:
+        return 0
+    while left and len(size := read(at, 4)) == 4:
+        at, left = at + 4 + int.from_bytes(size), left - 1
+    return at
 
 
-def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: PKCS#1, PKCS#8 (plain or encrypted), SEC 1 or OpenSSH."""
-    if data.startswith(OPENSSH_NAME):
-        at = len(OPENSSH_NAME)
-        for _ in range(3):  # cipher, key derivation and its options, each after its length
-            at += 4 + int.from_bytes(data[at:at + 4])
-        return at + 4 <= len(data) and 1 <= int.from_bytes(data[at:at + 4]) <= 64
-    outer = der_items(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
-        return False
-    inner = der_items(outer[0][1])
-    if not inner:
-        return False
-    tags = [tag for tag, _ in inner]
-    if tags[0] == 0x02 and len(inner[0][1]) == 1:  # a version comes first
-        if tags[1:3] == [0x30, 0x04]:  # algorithm, then the wrapped key
-            return bool(der_items(inner[1][1]))
-        if tags[1:2] == [0x04]:  # the number of an elliptic curve key
-            return len(inner[1][1]) >= 16
-        return len(tags) >= 6 and set(tags[1:]) <= {0x02, 0x30} and len(inner[1][1]) >= 16
-    if tags == [0x30, 0x04]:  # encrypted: algorithm with parameters, then the cipher text
-        algorithm = der_items(inner[0][1])
-        return bool(algorithm) and algorithm[0][0] == 0x06 and len(algorithm) == 2
-    return False
-
-
-def _stated_size(data: bytes) -> int:
-    """How many bytes a DER structure or OpenSSH key takes by its own account; 0 if it cannot be a private key."""
-    if data.startswith(OPENSSH_NAME):
-        at, left = len(OPENSSH_NAME), 3
-        while left:  # cipher, key derivation and its options
-            at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
-        left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4  # public keys, then the private part
-        while left and at < len(data):
-            at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
-        return min(at, len(data))
-    wide = data[1] & 0x7F if data[1] & 0x80 else 0
-    # A version or an algorithm comes first.
-    if data[0] != 0x30 or wide > 4 or data[2 + wide] not in (0x02, 0x30):
+def key_size(read: Read) -> int:
+    """How many bytes a private key takes that starts at 0: PKCS#1, PKCS#8 (plain or encrypted), SEC 1 or OpenSSH.
+
+    ``read(at, n)`` gives ``n`` bytes, fewer at the end.  Only a few short
+    stretches are read, however long the key says it is.  0 if there is none.
+    """
+    if read(0, len(OPENSSH_NAME)) == OPENSSH_NAME:
+        return _openssh_size(read)
+    head = read(0, 6)
+    wide = head[1] & 0x7F if len(head) == 6 and head[1] & 0x80 else 0
+    if len(head) < 6 or head[0] != 0x30 or wide > 4:
         return 0
-    return 2 + wide + (int.from_bytes(data[2:2 + wide]) if wide else data[1])
+    start = 2 + wide
+    end = start + (int.from_bytes(head[2:start]) if wide else head[1])
+    inner = _items(read, start, end)
+    if not inner or not read(end - 1, 1):
+        return 0
+    tags = [tag for tag, _, _ in inner]
+    sizes = [b - a for _, a, b in inner]
+    if tags[0] == 0x02 and sizes[0] == 1:  # a version comes first
+        if tags[1:3] == [0x30, 0x04]:  # algorithm, then the wrapped key
+            found = bool(_items(read, *inner[1][1:]))
+        elif tags[1:2] == [0x04]:  # the number of an elliptic curve key
+            found = sizes[1] >= 16
+        else:
+            found = len(tags) >= 6 and set(tags[1:]) <= {0x02, 0x30} and sizes[1] >= 16
+    elif tags == [0x30, 0x04]:  # encrypted: algorithm with parameters, then the cipher text
+        algorithm = _items(read, *inner[0][1:])
+        found = bool(algorithm) and algorithm[0][0] == 0x06 and len(algorithm) == 2
+    else:
+        found = False
+    return end if found else 0
 
 
-def _digits(text: str, at: int, most: int) -> tuple[str, int]:
-    """Up to ``most`` base64 digits from ``at`` on, over line breaks and indentation, and where they end."""
-    parts, end = [], at
-    while most and (run := DIGITS.match(text, at)):
-        parts.append(run[0][:most])
-        most, end = most - len(parts[-1]), at + len(parts[-1])
-        if not (line_break := LINE_BREAK.match(text, run.end())):
-            break
-        at = line_break.end()
-    return "".join(parts), end
+def is_private_key(data: bytes) -> bool:
+    """Whether bytes are one private key."""
+    size = key_size(lambda at, n: data[at:at + n])
+    return size == len(data) or size > 0 and data.startswith(OPENSSH_NAME)
+
+
+class _Lines:
+    """Base64 digits from a place in a text on, over line breaks and indentation, joined once for all keys in them."""
+
+    def __init__(self, text: str, at: int) -> None:
+        parts, self.starts, self.before, count = [], [], [], 0
+        while run := DIGITS.match(text, at):
+            parts.append(run[0])
+            self.starts.append(at)
+            self.before.append(count)
+            count += len(run[0])
+            self.end = at = run.end()
+            if not (line_break := LINE_BREAK.match(text, at)):
+                break
+            at = line_break.end()
+        self.digits = "".join(parts)
+
+    def number(self, place: int) -> int:
+        """Which digit stands at a place of the text."""
+        line = bisect_right(self.starts, place) - 1
+        return self.before[line] + place - self.starts[line]
+
+    def place_after(self, number: int) -> int:
+        """The place in the text behind the digit before ``number``."""
+        line = bisect_right(self.before, number - 1) - 1
+        return self.starts[line] + number - self.before[line]
+
+    def reader(self, first: int) -> Read:
+        """Reads the bytes that the digits from ``first`` on stand for."""
+        def read(at: int, n: int) -> bytes:
+            group = at // 3
+            digits = self.digits[first + 4 * group:first + 4 * -(-(at + n) // 3)]
+            digits = digits[:len(digits) - (len(digits) % 4 == 1)]
+            return (_decoded(digits) or b"")[at - 3 * group:at - 3 * group + n]
+        return read
 
 
 def base64_keys(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of private keys in bare base64, on one line or wrapped."""
-    done = ended = 0  # where the last key ends, and the last lines that were too few for what they began with
+    lines, done = None, 0
     for m in BASE64_KEY.finditer(text):
-        start = m.start()
-        if start < done:
-            continue
-        if m[0].startswith("M"):
-            head = m[0]
-        else:
-            head = _digits(text, start, len(text))[0]
-            head = head[:len(head) - (len(head) % 4 == 1)]
-        size = -(-_stated_size(_decoded(head)) * 4 // 3)
-        if not size or start < ended < start + size:
+        if m.start() < done:
             continue
-        digits, end = _digits(text, start, size)
-        if len(digits) < size:
-            ended = end
-        elif (after := KEY_END.match(text, end)) and (data := _decoded(digits)) and is_private_key(data):
-            done = after.end()
-            yield start, done
+        if lines is None or m.start() >= lines.end:
+            lines = _Lines(text, m.start())
+        first = lines.number(m.start())
+        size = key_size(lines.reader(first))
+        if size:
+            end = lines.place_after(min(first - (-size * 4 // 3), len(lines.digits)))
+            if after := KEY_END.match(text, end):
+                done = after.end()
+                yield m.start(), done
 
 
 def is_token_header(part: str) -> bool:
@@ -188,7 +228,8 @@ def confirmed_spans(text: str) -> Iterator[tuple[int, int, str]]:
                 blocks.append(m.span())
                 yield *m.span(), "pem"
     for start, end in base64_keys(text):
-        if not any(a <= start < b for a, b in blocks):
+        block = bisect_right(blocks, (start, len(text)))
+        if not block or start >= blocks[block - 1][1]:
             yield start, end, "key"
     for m in HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
