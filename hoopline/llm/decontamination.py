@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
+STRETCH = 8192  # windows that are listed at a time
 # Windows of more text than this are joined by a shuffle instead of a broadcast.
 BROADCAST_BYTES = 64 << 20
 
@@ -27,9 +28,9 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _windows(size: int) -> Column:
-    """(start, window) of every ``size`` consecutive entries of the column ``words``."""
-    starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1)).otherwise(
+def _windows(size: int, most: int = (1 << 31) - 1) -> Column:
+    """(start, window) of every ``size`` consecutive entries of the column ``words``, the first ``most`` of them."""
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.least(F.size("words") - size + 1, F.lit(most)))).otherwise(
         F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(
         i.alias("start"), F.concat_ws(" ", F.slice("words", i, size)).alias("window")))
@@ -74,13 +75,19 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
                       F.sum(F.length("window") + F.aggregate("items", F.lit(0), lambda n, i: n + F.length(i))).alias("bytes")).first()
     if (facts["bytes"] or 0) <= BROADCAST_BYTES:
         table = F.broadcast(table)
-    # The first entry of a document says how many words it has and matches nothing.  So documents without hits
-    # stay, and the rows of the windows need not carry the words of the text.
-    own = F.struct((-F.size("words")).alias("start"), F.concat(F.lit(" "), "text_hash").alias("window"))
+    # Long texts are cut into stretches, so that the windows of a text are never in memory together.  What the rows of
+    # the windows need is put beside the stretches, as they would otherwise carry all words of the text.
+    lengths = sorted(facts["lengths"])
+    parts = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size("words") - 1, F.lit(0)) / STRETCH).cast("int")), lambda i: F.struct(
+        (i * STRETCH).alias("before"), F.size("words").alias("n_words"),
+        F.slice("words", i * STRETCH + 1, STRETCH + max(lengths, default=1) - 1).alias("words")))
+    # A document's first entry says how many words it has and matches nothing, so documents without hits stay.
+    own = F.when(F.col("before") == 0, F.array(F.struct((-F.col("n_words")).alias("start"), F.concat(F.lit(" "), "text_hash").alias("window"))))
     windows = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
-               .select("doc_id", "text_hash", F.explode(F.concat(
-                   F.array(own), *[_windows(n) for n in sorted(facts["lengths"])])).alias("w"))
-               .select("doc_id", "text_hash", "w.*"))
+               .select("doc_id", "text_hash", F.explode(parts).alias("p")).select("doc_id", "text_hash", "p.*")
+               .select("doc_id", "text_hash", "before", F.explode(F.concat(
+                   F.coalesce(own, F.array().cast("array<struct<start: int, window: string>>")), *[_windows(n, STRETCH) for n in lengths])).alias("w"))
+               .select("doc_id", "text_hash", (F.col("w.start") + F.when(F.col("w.start") > 0, F.col("before")).otherwise(0)).alias("start"), "w.window"))
     hit = F.when(F.col("start") > 0, F.struct("start", "length"))
     return (windows.join(table, "window", "left").where("start <= 0 or length is not null")
             .groupBy("doc_id", "text_hash")
