@@ -264,13 +264,15 @@ def search(built: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     documents, total = facts["documents"] or 0, facts["terms"] or 0
     asked = items.select("item_id", F.xxhash64("text").alias("text_hash"), terms("text").alias("terms")).distinct()
     groups = max(1, -(-asked.count() // ITEMS))
-    uses = (asked.select(F.struct("item_id", "text_hash").alias("item"), F.explode("terms").alias("term"))
-            .groupBy(F.pmod(F.xxhash64("item"), F.lit(groups)).cast("int").alias("group"), "term", "item")
-            .agg(F.count(F.lit(1)).alias("times"))
-            .groupBy("group", "term").agg(F.collect_list(F.struct("item.*", "times")).alias("uses")))
+    # Both small tables are written, so that Spark knows their size and leaves the postings where they are if it can.
+    uses = written(
+        asked.select(F.struct("item_id", "text_hash").alias("item"), F.explode("terms").alias("term"))
+        .groupBy(F.pmod(F.xxhash64("item"), F.lit(groups)).cast("int").alias("group"), "term", "item")
+        .agg(F.count(F.lit(1)).alias("times"))
+        .groupBy("group", "term").agg(F.collect_list(F.struct("item.*", "times")).alias("uses")), "query-terms")
     everywhere = (built.join(uses.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
                   .select("term", F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * F.col("df") + 1))).alias("weight")))
-    postings = built.drop("ids", "lengths").join(uses.join(everywhere, "term"), "term")
+    postings = built.drop("ids", "lengths").join(written(uses.join(everywhere, "term"), "weighted-terms"), "term")
     heads = built.where("term is null").select("shard", "ids", "lengths", F.explode(
         F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
 
