@@ -121,10 +121,17 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def sampled(rows: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` different texts of each language in ``text, lang``, those with the lowest hashes."""
+    """Up to ``per_language`` different texts of each language in ``text, lang``, those with the lowest hashes.
+
+    Hashes are spread evenly, so counting the texts of a language tells below
+    which hash the lowest ones lie; only the few below it are put in order.
+    """
     hashed = rows.withColumn("hash", F.xxhash64("text"))
     by_hash = Window.partitionBy("lang").orderBy("hash")
-    lowest = (hashed.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(by_hash))
+    counts = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    place = F.col("hash") / F.lit(2.0 ** 64) + 0.5  # evenly spread from 0 to 1
+    likely = hashed.select("lang", "hash").join(counts, "lang").where(place <= (1.5 * per_language + 100) / F.col("texts"))
+    lowest = (likely.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(by_hash))
               .where(F.col("rank") <= per_language).drop("rank"))
     return (hashed.join(F.broadcast(lowest), ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"])
             .select("text", "lang"))
