@@ -11,12 +11,14 @@ Adding or subtracting a paragraph's vector inserts or deletes the paragraph.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT = 4
+EXACT = 8
 LIKE = 128
 STRETCH = 8  # bytes
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, STRETCH + 1)], np.uint64)
@@ -83,37 +85,36 @@ def from_text(text: str) -> Fingerprint:
     return np.frombuffer(data[:8 * EXACT], "<u8"), np.frombuffer(data[8 * EXACT:], "<u4")
 
 
-def with_next(documents: DataFrame, rows_per_block: int = 20_000) -> DataFrame:
+def with_next(documents: DataFrame, block_chars: int = 64_000_000) -> DataFrame:
     """Joins each document with the text of the next one in descending ``doc_id``, after the last the first.
 
-    Documents are cut into ranges of ids; the first of each range is also
-    given to the range before it, so every range finds its pairs alone.  Ties
-    and missing ids (which come last) are ordered by text.  A table of one
-    document pairs it with itself.  Returns ``doc_id, text, next_text``.
+    Documents are cut into ranges of ids with about ``block_chars``
+    characters each; the first document of a range is also given to the range
+    before it, so every range finds its pairs alone.  Ties and missing ids
+    (which come last) are ordered by text, and a missing text is an empty one.
+    A table of one document pairs it with itself, an empty one gives no rows.
+    Returns ``doc_id, text, next_text``.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    count = documents.count()
-    blocks = max(1, -(-count // rows_per_block))
-    cuts = sorted({int(c) for c in documents.where("doc_id is not null").approxQuantile(
-        "doc_id", [i / blocks for i in range(1, blocks)], 0.1 / blocks)}) if blocks > 1 else []
-    bounds = F.array(*[F.lit(c).cast("bigint") for c in cuts]) if cuts else F.array().cast("array<bigint>")
-    # Ranges count down from the largest ids; missing ids join the smallest.
-    behind = F.when(F.col("doc_id").isNull(), F.lit(len(cuts))).otherwise(
-        F.size(F.filter(bounds, lambda c: c > F.col("doc_id"))))
-    ranged = rows.withColumn("range", behind)
-    first = F.struct(F.col("doc_id").isNotNull().alias("has"), "doc_id", F.xxhash64("text").alias("h"))
-    leaders = sorted(ranged.groupBy("range").agg(F.max(first).alias("m")).select("range", "m.*").collect())
-    if not leaders:
-        return rows.withColumn("next_text", F.lit(""))
-    used = [r["range"] for r in leaders]
-    lead = F.array(*[F.struct(F.lit(used[i - 1]).alias("to"), F.lit(r["range"]).alias("range"),
-                              F.lit(r["doc_id"]).cast("bigint").alias("id"), F.lit(r["h"]).alias("h"))
-                     for i, r in enumerate(leaders)])
-    lent = F.filter(lead, lambda r: (r["range"] == F.col("range")) & r["id"].eqNullSafe(F.col("doc_id"))
-                    & (r["h"] == F.xxhash64("text")))
-    placed = ranged.withColumn("to", F.explode(F.concat(
-        F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("lent"))),
-        F.transform(lent, lambda r: F.struct(r["to"].alias("to"), F.lit(True).alias("lent"))))))
-    order = Window.partitionBy("to.to").orderBy("to.lent", F.desc_nulls_last("doc_id"), F.desc(F.xxhash64("text")))
-    return (placed.withColumn("next_text", F.lead("text").over(order)).where("not to.lent")
+    blocks = max(2, -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
+    cuts = documents.where("doc_id is not null").approxQuantile(
+        "doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks)
+    ranges = Bucketizer(inputCol="id", outputCol="range", splits=[-math.inf, *sorted({*cuts} or {0.0}), math.inf])
+    known = ranges.transform(rows.where("doc_id is not null").withColumn("id", F.col("doc_id").cast("double"))).drop("id")
+    ranged = (known.unionByName(rows.where("doc_id is null").withColumn("range", F.lit(-1.0)))
+              .withColumn("text_hash", F.xxhash64("text")))
+    # One small row per range: its first document, and the range before it (the last one's, for the very first).
+    falling = Window.orderBy(F.desc("range"))
+    firsts = (ranged.groupBy("range").agg(F.max(F.struct("doc_id", "text_hash")).alias("first"))
+              .select("first", F.coalesce(F.lag("range").over(falling), F.min("range").over(Window.partitionBy())).alias("to")))
+    first = (ranged["doc_id"].eqNullSafe(F.col("first.doc_id"))) & (ranged["text_hash"] == F.col("first.text_hash"))
+    placed = ranged.join(F.broadcast(firsts), first, "left").select(
+        "doc_id", "text", "text_hash", F.explode(F.when(F.col("to").isNull(), F.array(_place("range", False)))
+                                                 .otherwise(F.array(_place("range", False), _place("to", True)))).alias("at"))
+    order = Window.partitionBy("at.range").orderBy("at.lent", F.desc_nulls_last("doc_id"), F.desc("text_hash"))
+    return (placed.withColumn("next_text", F.lead("text").over(order)).where("not at.lent")
             .select("doc_id", "text", "next_text"))
+
+
+def _place(range_column: str, lent: bool) -> Column:
+    return F.struct(F.col(range_column).alias("range"), F.lit(lent).alias("lent"))

@@ -4,6 +4,7 @@ All credentials, messages and passages here are made up for the tests.
 """
 
 import base64
+import hashlib
 import json
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from hoopline.llm import byte_bpe, decontamination, language_id, multiset_hash, secret_scan, simhash, toxicity
+from hoopline.llm import byte_bpe, decontamination, language_id, multiset_hash, queries, secret_scan, simhash, toxicity
 from hoopline.llm.quotations import conversations, quotation_links
 from hoopline.llm.token_counts import context_limits
 
@@ -131,13 +132,31 @@ def test_paragraph_sums_ignore_order_and_can_be_edited():
     assert multiset_hash.likeness(of(""), of("")) == 1
 
 
-@pytest.mark.parametrize("per_block", [2, 20_000])
-def test_every_document_meets_the_next(spark, per_block):
-    ids = [5, 1, 9, 4, 7, 30, 2]
+@pytest.mark.parametrize("block_chars", [4, 64_000_000])
+def test_every_document_meets_the_next(spark, block_chars):
+    ids = [5, 1, 9, 4, 7, 30, 2, None]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id bigint, text string")
-    got = {r["doc_id"]: r["next_text"] for r in multiset_hash.with_next(df, per_block).collect()}
-    falling = sorted(ids, reverse=True)
+    got = {r["doc_id"]: r["next_text"] for r in multiset_hash.with_next(df, block_chars).collect()}
+    falling = [*sorted(ids[:-1], reverse=True), None]
     assert got == {a: f"t{b}" for a, b in zip(falling, falling[1:] + falling[:1])}
+    one = multiset_hash.with_next(df.where("doc_id = 5"), block_chars).collect()
+    assert [tuple(r) for r in one] == [(5, "t5", "t5")]
+    assert multiset_hash.with_next(df.where("doc_id < 0"), block_chars).count() == 0
+
+
+def test_edit_likeness_equals_plain_loops(spark, tmp_path):
+    texts = [*ODD, "one\ntwo\nthree", "three\none\ntwo", "é" * 100]
+    _documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in queries.edit_likeness(spark, str(tmp_path)).collect()}
+    assert sorted(got) == list(range(len(texts)))
+    for i, text in enumerate(texts):
+        text, following = text or "", texts[i - 1] or ""
+        edited = text[:len(text) - len(text) // 3] + following[:len(text) // 3]
+        assert got[i]["n_chars"] == len(text)
+        assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert (got[i]["near_edited"] == 1) == (sorted(text.split("\n")) == sorted(edited.split("\n")))
+        assert 0 <= got[i]["near_next"] <= 1
+    assert got[8]["fingerprint"] == got[9]["fingerprint"] != got[10]["fingerprint"]
 
 
 def test_replies_find_what_they_quote(spark):
