@@ -3,7 +3,6 @@
 from hoopline.functions.dates import (
     as_date,
     epoch_seconds,
-    hour_utc,
     hours_after_midnight_utc,
     midnight_utc_seconds,
     month_text,
@@ -46,7 +45,6 @@ __all__ = [
     "format_fixed",
     "guarded_percent",
     "has_first_row",
-    "hour_utc",
     "hours_after_midnight_utc",
     "is_missing",
     "key_text",

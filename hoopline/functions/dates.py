@@ -35,12 +35,6 @@ def hours_after_midnight_utc(ts: Column | str, d: Column | str) -> Column:
     return (epoch_seconds(ts) - midnight_utc_seconds(d)) / F.lit(3600.0)
 
 
-def hour_utc(ts: Column | str) -> Column:
-    """The instant truncated to its UTC hour."""
-    seconds = F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)) * F.lit(3600)
-    return F.timestamp_seconds(seconds)
-
-
 def month_text(d: Column | str) -> Column:
     """The month of a date written ``'YYYY-MM'``."""
     return F.date_format(_col(d), "yyyy-MM")

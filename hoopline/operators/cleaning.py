@@ -1,4 +1,4 @@
-"""Row-preserving cleaning operators: projections, NULL repair and rule-based deletes.
+"""Row-preserving cleaning operators: NULL repair and rule-based deletes.
 
 In-place UPDATE and DELETE statements become transformations that return a
 new DataFrame.  All of them are narrow (no shuffle) except
@@ -7,30 +7,11 @@ new DataFrame.  All of them are narrow (no shuffle) except
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.text import null_if_missing, sentinel_fill, strip_apostrophes
-
-
-def project(df: DataFrame, mapping: Mapping[str, Column | str] | Iterable[str]) -> DataFrame:
-    """Selects, orders and renames columns: ``{output name: source column or expression}``."""
-    if isinstance(mapping, Mapping):
-        return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-    return df.select(*list(mapping))
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Removes columns."""
-    return df.drop(*cols)
-
-
-def null_if_sentinel(df: DataFrame, cols: Iterable[str], sentinels: tuple[str, ...] = ("", "None")) -> DataFrame:
-    """Sets the sentinel spellings of a missing value to NULL, column by column."""
-    return df.withColumns({c: null_if_missing(F.col(c), sentinels) for c in cols})
-
 
 def null_columns_where(df: DataFrame, predicate: Column, cols: Iterable[str]) -> DataFrame:
     """Blanks several columns together where ``predicate`` holds; the row stays.
@@ -42,11 +23,6 @@ def null_columns_where(df: DataFrame, predicate: Column, cols: Iterable[str]) ->
     return df.withColumns({c: F.when(~F.coalesce(predicate, F.lit(False)), F.col(c)) for c in cols})
 
 
-def sanitize_text(df: DataFrame, cols: Iterable[str], sentinel: str = "None") -> DataFrame:
-    """Writes the sentinel for NULL or empty text and turns each apostrophe into a space."""
-    return df.withColumns({c: strip_apostrophes(sentinel_fill(F.col(c), sentinel)) for c in cols})
-
-
 def rule_value(row_cols: Iterable[str], column_name: Column, prefix: str = "") -> Column:
     """The text of the row column whose name is held in ``column_name`` (NULL if none)."""
     return F.coalesce(

@@ -65,12 +65,6 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return keys.join(parents, keys[key].eqNullSafe(parents[key]), "left_anti")
 
 
-def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Keeps only child rows whose key is present in the parent."""
-    parents = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    return child.join(parents, key, "left_semi")
-
-
 def keep_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``keys`` (a semi join).
 
@@ -81,11 +75,6 @@ def keep_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(keys.select(key).distinct(), key, "left_semi")
 
 
-def enrich_by_key(ids: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
-    """Pairs each distinct id with its stored responses; ids without one drop out."""
-    return ids.select(key).distinct().join(payloads, key, "inner")
-
-
 def equal_on(left_cols: list[str], right_cols: list[str], left: DataFrame, right: DataFrame) -> Column:
     """``left.a = right.x AND ...`` for paired column lists."""
     cond = left[left_cols[0]] == right[right_cols[0]]

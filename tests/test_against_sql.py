@@ -16,6 +16,7 @@ from hoopline.plans import (
     plus_minus,
     rosters,
     schedule,
+    scoring_totals,
     season_changes,
     season_stats,
     shooting,
@@ -93,6 +94,7 @@ CASES = [
     (team_form.pregame_team_form, team_form.PREGAME_FORM_SQL),
     (rosters.player_team_history, rosters.TEAM_HISTORY_SQL),
     (rosters.three_player_combinations, rosters.COMBINATIONS_OF_THREE_SQL),
+    (scoring_totals.scoring_totals_by_level, scoring_totals.SCORING_TOTALS_SQL),
     (missing_games.missing_games_from_box_scores, missing_games.REBUILT_RESULTS_SQL),
 ]
 
