@@ -74,18 +74,17 @@ def likeness(a: Fingerprint, b: Fingerprint) -> float:
     return min(1.0, max(0.0, float(x @ y) / size)) if size else 0.0
 
 
-def as_text(a: Fingerprint) -> str:
-    """A fingerprint in hex."""
-    return a[0].astype("<u8").tobytes().hex() + a[1].astype("<u4").tobytes().hex()
+def as_bytes(a: Fingerprint) -> bytes:
+    """A fingerprint as bytes."""
+    return a[0].astype("<u8").tobytes() + a[1].astype("<u4").tobytes()
 
 
-def from_text(text: str) -> Fingerprint:
-    """A fingerprint from its hex form."""
-    data = bytes.fromhex(text)
+def from_bytes(data: bytes) -> Fingerprint:
+    """A fingerprint from its bytes."""
     return np.frombuffer(data[:8 * EXACT], "<u8"), np.frombuffer(data[8 * EXACT:], "<u4")
 
 
-def with_next(documents: DataFrame, block_chars: int = 64_000_000) -> DataFrame:
+def with_next(documents: DataFrame, *also: str, block_chars: int = 64_000_000) -> DataFrame:
     """Joins each document with the text of the next one in descending ``doc_id``, after the last the first.
 
     Documents are cut into ranges of ids with about ``block_chars``
@@ -93,27 +92,27 @@ def with_next(documents: DataFrame, block_chars: int = 64_000_000) -> DataFrame:
     before it, so every range finds its pairs alone.  Ties and missing ids
     (which come last) are ordered by text, and a missing text is an empty one.
     A table of one document pairs it with itself, an empty one gives no rows.
-    Returns ``doc_id, text, next_text``.
+    Returns ``doc_id, text, next_text`` and the columns ``also``, each with
+    the next document's value in ``next_<column>``.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *also)
     blocks = max(2, -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
-    cuts = documents.where("doc_id is not null").approxQuantile(
-        "doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks)
+    cuts = documents.select("doc_id").dropna().approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.2 / blocks)
     ranges = Bucketizer(inputCol="id", outputCol="range", splits=[-math.inf, *sorted({*cuts} or {0.0}), math.inf])
-    known = ranges.transform(rows.where("doc_id is not null").withColumn("id", F.col("doc_id").cast("double"))).drop("id")
-    ranged = (known.unionByName(rows.where("doc_id is null").withColumn("range", F.lit(-1.0)))
-              .withColumn("text_hash", F.xxhash64("text")))
+    ranged = ranges.transform(rows.select("*", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)).alias("id"),
+                                          F.xxhash64("text").alias("text_hash")))
     # One small row per range: its first document, and the range before it (the last one's, for the very first).
     falling = Window.orderBy(F.desc("range"))
     firsts = (ranged.groupBy("range").agg(F.max(F.struct("doc_id", "text_hash")).alias("first"))
               .select("first", F.coalesce(F.lag("range").over(falling), F.min("range").over(Window.partitionBy())).alias("to")))
-    first = (ranged["doc_id"].eqNullSafe(F.col("first.doc_id"))) & (ranged["text_hash"] == F.col("first.text_hash"))
+    first = ranged["doc_id"].eqNullSafe(F.col("first.doc_id")) & (ranged["text_hash"] == F.col("first.text_hash"))
+    own, lent = _place("range", False), _place("to", True)
     placed = ranged.join(F.broadcast(firsts), first, "left").select(
-        "doc_id", "text", "text_hash", F.explode(F.when(F.col("to").isNull(), F.array(_place("range", False)))
-                                                 .otherwise(F.array(_place("range", False), _place("to", True)))).alias("at"))
+        "doc_id", "text", "text_hash", *also,
+        F.explode(F.when(F.col("to").isNull(), F.array(own)).otherwise(F.array(own, lent))).alias("at"))
     order = Window.partitionBy("at.range").orderBy("at.lent", F.desc_nulls_last("doc_id"), F.desc("text_hash"))
-    return (placed.withColumn("next_text", F.lead("text").over(order)).where("not at.lent")
-            .select("doc_id", "text", "next_text"))
+    following = {f"next_{c}": F.lead(c).over(order) for c in ("text", *also)}
+    return placed.withColumns(following).where("not at.lent").select("doc_id", "text", *also, *following)
 
 
 def _place(range_column: str, lent: bool) -> Column:

@@ -81,29 +81,34 @@ def token_count_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_counts.context_limits(token_counts.token_lengths(read_documents(spark, source_dir), default_ranks()))
 
 
-def edited_text(text: str, other: str) -> str:
-    """``text`` with its last third replaced by as many characters from the start of ``other``."""
-    third = len(text) // 3
-    return text[:len(text) - third] + other[:third]
-
-
 def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of each document before and after an edit, and how alike they are.
 
     The edit replaces the last third with the start of the next document in
     descending order of ids.
     """
-    def compare(texts: tuple[str, str]) -> tuple:
-        text, other = texts
-        edited = edited_text(text, other)
-        own, changed, following = (multiset_hash.of_text(t) for t in (text, edited, other))
-        return (len(text), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(), multiset_hash.as_text(own),
-                multiset_hash.as_text(changed), multiset_hash.likeness(own, changed), multiset_hash.likeness(own, following))
-
-    run = per_text(lambda: compare, "n_chars bigint, edited_sha256 string, fingerprint string, "
-                                    "edited_fingerprint string, near_edited double, near_next double")
-    pairs = multiset_hash.with_next(read_documents(spark, source_dir))
-    return pairs.select("doc_id", run(F.array("text", "next_text")).alias("c")).select("doc_id", "c.*")
+    def own(text: str | None) -> tuple[bytes]:
+        return (multiset_hash.as_bytes(multiset_hash.of_text(text or "")),)
+
+    def compare(values: tuple[bytes, bytes, bytes]) -> tuple[bytes, float, float]:
+        changed = multiset_hash.of_text(values[0].decode("utf-8", "replace"))
+        before, following = map(multiset_hash.from_bytes, values[1:])
+        return (multiset_hash.as_bytes(changed), multiset_hash.likeness(before, changed),
+                multiset_hash.likeness(before, following))
+
+    fingerprint = per_text(lambda: own, "value binary")
+    likeness = per_text(lambda: compare, "changed binary, near_edited double, near_next double")
+    documents = read_documents(spark, source_dir).select("doc_id", "text", fingerprint("text")["value"].alias("own"))
+    size = F.length("text")
+    third = F.floor(size / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - third), F.substring("next_text", F.lit(1), third))
+    pairs = multiset_hash.with_next(documents, "own").select(
+        "doc_id", size.cast("bigint").alias("n_chars"), edited.alias("edited"), "own", "next_own")
+    return pairs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.lower(F.hex("own")).alias("fingerprint"),
+        likeness(F.array(F.encode("edited", "UTF-8"), "own", "next_own")).alias("c")).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", F.lower(F.hex("c.changed")).alias("edited_fingerprint"),
+        "c.near_edited", "c.near_next")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

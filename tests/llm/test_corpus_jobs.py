@@ -127,8 +127,8 @@ def test_near_duplicates_equal_all_pairs(spark):
 def test_paragraph_sums_ignore_order_and_can_be_edited():
     of = multiset_hash.of_text
     a, b = of("one\ntwo\nthree"), of("three\none\ntwo")
-    assert multiset_hash.as_text(a) == multiset_hash.as_text(b) != multiset_hash.as_text(of("one\ntwo\ntwo"))
-    assert multiset_hash.as_text(multiset_hash.subtract(a, of("two"))) == multiset_hash.as_text(of("one\nthree"))
+    assert multiset_hash.as_bytes(a) == multiset_hash.as_bytes(b) != multiset_hash.as_bytes(of("one\ntwo\ntwo"))
+    assert multiset_hash.as_bytes(multiset_hash.subtract(a, of("two"))) == multiset_hash.as_bytes(of("one\nthree"))
     assert multiset_hash.likeness(of(""), of("")) == 1
 
 
@@ -136,12 +136,12 @@ def test_paragraph_sums_ignore_order_and_can_be_edited():
 def test_every_document_meets_the_next(spark, block_chars):
     ids = [5, 1, 9, 4, 7, 30, 2, None]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id bigint, text string")
-    got = {r["doc_id"]: r["next_text"] for r in multiset_hash.with_next(df, block_chars).collect()}
+    got = {r["doc_id"]: r["next_text"] for r in multiset_hash.with_next(df, block_chars=block_chars).collect()}
     falling = [*sorted(ids[:-1], reverse=True), None]
     assert got == {a: f"t{b}" for a, b in zip(falling, falling[1:] + falling[:1])}
-    one = multiset_hash.with_next(df.where("doc_id = 5"), block_chars).collect()
+    one = multiset_hash.with_next(df.where("doc_id = 5"), block_chars=block_chars).collect()
     assert [tuple(r) for r in one] == [(5, "t5", "t5")]
-    assert multiset_hash.with_next(df.where("doc_id < 0"), block_chars).count() == 0
+    assert multiset_hash.with_next(df.where("doc_id < 0"), block_chars=block_chars).count() == 0
 
 
 def test_edit_likeness_equals_plain_loops(spark, tmp_path):
