@@ -8,13 +8,14 @@ every rule in a single aggregation.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopline.functions.text import key_text
-from hoopline.operators.joins import equal_on
 
 VIOLATION_SCHEMA = "table_name string, column_name string, rule string, rows bigint"
 
@@ -34,32 +35,34 @@ def check_primary_key(df: DataFrame, keys: list[str], table_name: str) -> DataFr
     )
 
 
-def check_foreign_key(
+def check_foreign_keys(
     child: DataFrame,
-    child_cols: list[str],
-    parent: DataFrame,
-    parent_cols: list[str],
+    references: list[tuple[list[str], DataFrame, list[str]]],
     table_name: str,
 ) -> DataFrame:
-    """Child rows whose reference has no parent row, counted per key value.
+    """Child rows whose reference has no parent row, counted per reference and key value.
 
-    A reference with any NULL part passes.  Returns ``table_name, reference,
-    key_value, rows``.  The child is pre-aggregated per key value before the
-    anti join, so the join sees one row per distinct reference.
+    ``references`` lists ``(child columns, parent, parent columns)``.  A
+    reference with any NULL part passes.  Returns ``table_name, reference,
+    key_value, rows``.  All references are checked in one pass over the
+    child, which is pre-aggregated per key value, so the anti join sees one
+    row per distinct reference.
     """
-    present = F.lit(True)
-    for c in child_cols:
-        present = present & F.col(c).isNotNull()
-    refs = child.where(present).groupBy(*child_cols).agg(F.count(F.lit(1)).alias("rows"))
-    parents = parent.select(*[F.col(p).alias(f"_parent_{p}") for p in parent_cols]).distinct()
-    cond = equal_on(child_cols, [f"_parent_{p}" for p in parent_cols], refs, parents)
-    missing = refs.join(parents, cond, "left_anti")
-    return missing.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(",".join(child_cols)).alias("reference"),
-        key_text(*child_cols).alias("key_value"),
-        "rows",
-    )
+    def key(cols: list[str]) -> Column:
+        return F.array(*[F.col(c).cast("string") for c in cols])
+
+    def whole(cols: list[str]) -> Column:
+        return reduce(and_, [F.col(c).isNotNull() for c in cols])
+
+    named = [F.when(whole(cols), F.struct(F.lit(",".join(cols)).alias("reference"), key(cols).alias("key")))
+             for cols, _, _ in references]
+    refs = (child.select(F.explode(F.array_compact(F.array(*named))).alias("r"))
+            .groupBy("r.reference", "r.key").agg(F.count(F.lit(1)).alias("rows")))
+    parents = reduce(DataFrame.union, [
+        parent.where(whole(parent_cols)).select(F.lit(",".join(cols)).alias("reference"), key(parent_cols).alias("key"))
+        for cols, parent, parent_cols in references])
+    return refs.join(parents, ["reference", "key"], "left_anti").select(
+        F.lit(table_name).alias("table_name"), "reference", F.array_join("key", "|").alias("key_value"), "rows")
 
 
 def text_columns(df: DataFrame) -> list[str]:

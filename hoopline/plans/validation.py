@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators.quality import check_columns, check_foreign_key, check_primary_key, missing_value_profile, text_columns
+from hoopline.operators.quality import check_columns, check_foreign_keys, check_primary_key, missing_value_profile, text_columns
 from hoopline.plans.box_scores import build_player_games
 from hoopline.plans.games import build_games, clean_teams
 from hoopline.plans.players import DEFAULT_AS_OF_YEAR, build_players
@@ -30,54 +31,62 @@ from hoopline.sources.tables import RawInputs
 
 
 @dataclass
-class FinalTables:
-    """The six final tables of one build."""
+class KeyedTables:
+    """The five final tables that have keys; all that the key and reference checks need."""
 
     teams: DataFrame
     seasons: DataFrame
     players: DataFrame
     games: DataFrame
     player_game_stats: DataFrame
-    season_stats: DataFrame
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def items(self) -> list[tuple[str, DataFrame]]:
-        return [(n, self.get(n)) for n in FINAL_TABLES]
-
     @classmethod
     def build(cls, teams: DataFrame, seasons: DataFrame, games: DataFrame, details: DataFrame,
               corrections: DataFrame, player_ids: DataFrame, responses: DataFrame,
-              as_of_year: int = DEFAULT_AS_OF_YEAR) -> FinalTables:
-        t = clean_teams(teams)
-        g = build_games(games, seasons)
-        p = build_players(player_ids, responses, as_of_year)
-        pgs = build_player_games(details, corrections, p)
-        return cls(teams=t, seasons=seasons, players=p, games=g, player_game_stats=pgs,
-                   season_stats=season_stats(pgs, g, t))
+              as_of_year: int = DEFAULT_AS_OF_YEAR) -> Self:
+        players = build_players(player_ids, responses, as_of_year)
+        return cls(teams=clean_teams(teams), seasons=seasons, players=players, games=build_games(games, seasons),
+                   player_game_stats=build_player_games(details, corrections, players))
 
     @classmethod
-    def from_raw(cls, raw: RawInputs, as_of_year: int = DEFAULT_AS_OF_YEAR) -> FinalTables:
+    def from_raw(cls, raw: RawInputs, as_of_year: int = DEFAULT_AS_OF_YEAR) -> Self:
         return cls.build(raw.teams, raw.seasons, raw.games, raw.game_details, raw.corrections,
                          raw.player_ids, raw.player_responses, as_of_year)
 
 
+@dataclass
+class FinalTables(KeyedTables):
+    """The six final tables of one build."""
+
+    season_stats: DataFrame
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(n, self.get(n)) for n in FINAL_TABLES]
+
+    @classmethod
+    def build(cls, *inputs: DataFrame | int, **named: DataFrame | int) -> Self:
+        keyed = KeyedTables.build(*inputs, **named)
+        return cls(**vars(keyed), season_stats=season_stats(keyed.player_game_stats, keyed.games, keyed.teams))
+
+
 def _union(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def key_violations(tables: FinalTables) -> DataFrame:
+def key_violations(tables: KeyedTables) -> DataFrame:
     """Repeated or NULL primary keys of the five keyed final tables."""
     return _union([check_primary_key(tables.get(n), keys, n) for n, keys in PRIMARY_KEYS.items()])
 
 
-def reference_violations(tables: FinalTables) -> DataFrame:
+def reference_violations(tables: KeyedTables) -> DataFrame:
     """Child rows of the final tables whose reference has no parent row."""
-    return _union([
-        check_foreign_key(tables.get(child), ccols, tables.get(parent), pcols, child)
-        for child, ccols, parent, pcols in FOREIGN_KEYS
-    ])
+    references: dict[str, list[tuple[list[str], DataFrame, list[str]]]] = {}
+    for child, child_cols, parent, parent_cols in FOREIGN_KEYS:
+        references.setdefault(child, []).append((child_cols, tables.get(parent), parent_cols))
+    return _union([check_foreign_keys(tables.get(child), found, child) for child, found in references.items()])
 
 
 def column_violations(tables: FinalTables) -> DataFrame:
@@ -109,11 +118,11 @@ def staging_missing_profile(games: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return key_violations(FinalTables.from_raw(RawInputs(spark, source_dir)))
+    return key_violations(KeyedTables.from_raw(RawInputs(spark, source_dir)))
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reference_violations(FinalTables.from_raw(RawInputs(spark, source_dir)))
+    return reference_violations(KeyedTables.from_raw(RawInputs(spark, source_dir)))
 
 
 def column_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:

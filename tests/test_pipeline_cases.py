@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hoopline.operators.cleaning import delete_matching, null_columns_where
 from hoopline.operators.joins import range_join
-from hoopline.operators.quality import check_columns, check_foreign_key, check_primary_key
+from hoopline.operators.quality import check_columns, check_foreign_keys, check_primary_key
 from hoopline.plans.box_scores import build_player_games
 from hoopline.plans.games import build_games
 from hoopline.plans.season_stats import season_stats
@@ -142,7 +142,7 @@ def test_foreign_key_with_a_null_part_passes(spark):
     child = spark.createDataFrame([("2020", None), ("2030", "regular"), ("2030", "regular"), ("2020", "regular")],
                                   "season string, season_type string")
     parent = spark.createDataFrame([("2020", "regular")], "season string, season_type string")
-    out = check_foreign_key(child, ["season", "season_type"], parent, ["season", "season_type"], "games").collect()
+    out = check_foreign_keys(child, [(["season", "season_type"], parent, ["season", "season_type"])], "games").collect()
     assert [(r["reference"], r["key_value"], r["rows"]) for r in out] == [("season,season_type", "2030|regular", 2)]
 
 
