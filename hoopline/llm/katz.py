@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from hoopline.session import materialize
 
 CHUNK_TOKENS = 700_000
-SPLIT_TOKENS = 1_000_000  # a history that occurs more often is split
+SPLIT_TOKENS = 100_000  # a history that occurs more often is split
 REPEATED = 32  # a pair that occurs as often in a chunk is sent once
 CUTOFF = 5  # higher counts are not discounted
 END = b""  # no word is empty
@@ -144,10 +144,11 @@ def _counted_words(buckets: int):
     return count
 
 
-# What a bucket gets of a chunk.  ``doc`` is twice the text's place in the chunk, plus 1 if it is held out; for a repeated
-# pair it is -1 less the number of times to learn from.  One bucket also gets, for the way back, what single words say
-# about the chunk's texts and where its repeated pairs stand.
-SENT = ["history", "word", "count", "doc", "parts", "single"]
+# What a bucket gets of a chunk.  ``count`` has an entry per different word, in the order of their numbers.  ``doc`` is
+# twice the text's place in the chunk, plus 1 if it is held out; for a repeated pair it is -1 less the number of times to
+# learn from.  One bucket also gets, for the way back, what single words say about the chunk's texts and where its
+# repeated pairs stand.
+SENT = ["history", "word", "count", "doc", "split", "single"]
 
 
 def _dealt_tokens(buckets: int, split_tokens: int, repeated: int):
@@ -180,9 +181,13 @@ def _dealt_tokens(buckets: int, split_tokens: int, repeated: int):
                 sent = ~many | new
                 order, doc = order[sent], doc[sent]
                 cuts = np.searchsorted(to[order], np.arange(buckets + 1))
-                rows = [(r.chunk, b, pack_rising(history[order[i:j]]), pack_rising(word[order[i:j]]),
-                         pack_rising(count[order[i:j]]), pack(doc[i:j]), pack(parts[order[i:j]]), None)
-                        for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+                rows = []
+                for b, (i, j) in enumerate(zip(cuts, cuts[1:])):
+                    if j > i:
+                        own = order[i:j]
+                        different = own[np.unique(word[own], return_index=True)[1]]
+                        rows.append((r.chunk, b, pack_rising(history[own]), pack_rising(word[own]), pack_rising(count[different]),
+                                     pack(doc[i:j]), pack(parts[own] > 1), None))
                 known = np.add.reduceat(count > 0, first, dtype=np.int64)
                 single = np.add.reduceat(np.log10(count + 1), first)
                 back = xxhash.xxh64_intdigest(r.chunk) % len(rows)
@@ -194,16 +199,22 @@ def _dealt_tokens(buckets: int, split_tokens: int, repeated: int):
 
 def _pairs(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """For what was sent to a bucket: their pair; for its pairs: history, count, the word's count and if the history is split."""
-    history, word, count = (np.concatenate([np.cumsum(unpack(x)) for x in rows[c]]) for c in ("history", "word", "count"))
-    doc, parts = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("doc", "parts"))
+    words = [np.cumsum(unpack(x)) for x in rows["word"]]
+    known, at = np.unique(np.concatenate([np.unique(w) for w in words]), return_index=True)
+    count = np.concatenate([np.cumsum(unpack(x)) for x in rows["count"]])[at]
+    word, history = np.concatenate(words), np.concatenate([np.cumsum(unpack(x)) for x in rows["history"]])
+    doc, split = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("doc", "split"))
+    del words
     order = np.lexsort((word, history))
     h, w = history[order], word[order]
     new = np.append(True, (h[1:] != h[:-1]) | (w[1:] != w[:-1]))
+    del h, w
     pair = np.empty(len(order), np.int64)
     pair[order] = np.cumsum(new) - 1
     heads = order[new]
     learnt = np.where(doc < 0, -1 - doc, doc % 2 == 0)
-    return pair, doc, history[heads], np.bincount(pair, learnt).astype(np.int64), count[heads], parts[heads] > 1
+    own = count[np.searchsorted(known, word[heads])]
+    return pair, doc, history[heads], np.bincount(pair, learnt).astype(np.int64), own, split[heads] > 0
 
 
 def _sums(pairs: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:

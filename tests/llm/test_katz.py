@@ -82,6 +82,25 @@ def test_a_repeated_pair_is_sent_once():
     assert sorted(x for doc in sent["doc"] for x in katz.unpack(doc)) == [-5000, 0, 0]
 
 
+def test_a_bucket_gets_the_count_of_a_word_once():
+    codes = np.tile(np.arange(100), 100)[np.random.default_rng(1).permutation(10_000)]
+    answer = {"places": katz.pack_rising(np.arange(100)), "numbers": katz.pack(np.arange(100)), "counts": katz.pack(np.arange(100) + 7)}
+    chunk = pd.DataFrame({"chunk": ["0-0"], "held": [[False]], "lengths": [[10_000]], "codes": [katz.pack(codes)], "answers": [[answer]]})
+    sent = pd.concat(katz._dealt_tokens(8, 1000, katz.REPEATED)(iter([chunk])))
+    assert all(len(katz.unpack(c)) == len(set(np.cumsum(katz.unpack(w)))) for c, w in zip(sent["count"], sent["word"]))
+
+
+def test_frequent_histories_are_spread_over_the_buckets():
+    """Words that each occur up to a million times fill no bucket far beyond the others."""
+    often = np.full(400, 900_000)
+    codes = np.random.default_rng(1).integers(0, 400, 200_000)
+    answer = {"places": katz.pack_rising(np.arange(400)), "numbers": katz.pack(np.arange(400)), "counts": katz.pack(often)}
+    chunk = pd.DataFrame({"chunk": ["0-0"], "held": [[False]], "lengths": [[200_000]], "codes": [katz.pack(codes)], "answers": [[answer]]})
+    sent = pd.concat(katz._dealt_tokens(400, katz.SPLIT_TOKENS, katz.REPEATED)(iter([chunk])))
+    sizes = [len(katz.unpack(d)) for d in sent["doc"]]
+    assert max(sizes) < 2 * 200_000 / 400
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     for got in _scored(spark, [], HELD):
         assert got[1:3] == (0, 0) and got[4] == pytest.approx(0)
