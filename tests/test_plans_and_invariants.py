@@ -26,6 +26,12 @@ def test_calendar_days_join_by_broadcast_hash(spark, data_root):
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
 
 
+def test_equal_rows_are_compared_only_after_the_shuffle(spark, data_root):
+    details = spark.read.parquet(os.path.join(data_root, "sf0.001", "game_details.parquet"))
+    plan = box_scores.unified_rows(details)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_results_do_not_depend_on_the_number_of_partitions(spark, data_root):
     source = os.path.join(data_root, "odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
