@@ -4,6 +4,7 @@ import os
 
 from hoopline.plans import box_scores, games, season_stats
 from hoopline.sources.literals import default_calendar
+from hoopline.sources.tables import RAW_SCHEMAS
 
 
 def _plan(df):
@@ -26,8 +27,8 @@ def test_calendar_days_join_by_broadcast_hash(spark, data_root):
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
 
 
-def test_equal_rows_are_compared_only_after_the_shuffle(spark, data_root):
-    details = spark.read.parquet(os.path.join(data_root, "sf0.001", "game_details.parquet"))
+def test_equal_rows_are_compared_only_after_the_shuffle(spark):
+    details = spark.createDataFrame([], RAW_SCHEMAS["game_details"])
     plan = box_scores.unified_rows(details)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
 
