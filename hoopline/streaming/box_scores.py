@@ -3,14 +3,14 @@
 Every job takes the feed as a streaming DataFrame, the static tables it
 joins, and where to keep its output and checkpoint.  Cleaning rules are the
 batch ones: per-row rules and stream-static joins run per micro-batch, and
-"equal rows once" is a streaming de-duplication whose state lives in the
-checkpoint, so a copy arriving weeks later never adds a row and a restart
-neither loses nor doubles rows.
+every batch is compared with the rows that arrived before it, so a copy
+arriving weeks later never adds a row and a restart neither loses nor
+doubles rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions.dates import SECONDS_PER_DAY, epoch_seconds, midnight_utc_seconds
@@ -18,40 +18,52 @@ from hoopline.functions.numbers import leading_number, round_half_even
 from hoopline.operators.aggregates import ratio_of_means
 from hoopline.operators.cleaning import delete_matching
 from hoopline.operators.joins import keep_keys
-from hoopline.plans.box_scores import clean_rows, typed_rows
+from hoopline.plans.box_scores import clean_rows, typed_columns
 from hoopline.plans.games import feed_game_dates
 from hoopline.schemas import BOX_SCORE_COLUMNS, PLAYER_GAME_COLUMNS, SEASON_MEASURES, SEASON_PERCENTS, SEASON_STATS_COLUMNS
-from hoopline.streaming.sinks import read_latest, start_append, start_changes
+from hoopline.session import written
+from hoopline.streaming.sinks import read_batches, start_batches, write_batch, write_new_rows
 
 SEASON_KEYS = ["player_id", "season", "season_type", "team_id", "abbreviation"]
+# Rows equal in these are copies.
+ROW_KEYS = ["game_id", "player_id", "digest"]
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A 64-bit hash of the values of a row that also tells which of them are missing."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
 
 
 def clean_box_score_stream(feed: DataFrame, corrections: DataFrame, players: DataFrame) -> DataFrame:
-    """The clean, typed player-game rows of a streaming box-score feed, each distinct row once."""
+    """The clean, typed player-game rows of a streaming box-score feed, with the digest of their text.
+
+    Copies are still there: they are equal in all columns, the digest included,
+    while rows that only look equal once typed (``'20'`` and ``'20.0'``) differ in it.
+    """
     rows = clean_rows(feed)
     rows = delete_matching(rows, corrections, ["game_id", "player_id"], PLAYER_GAME_COLUMNS)
-    rows = keep_keys(rows, players, "player_id")
-    return typed_rows(rows.dropDuplicates(PLAYER_GAME_COLUMNS))
+    rows = keep_keys(rows, players, "player_id").withColumn("digest", row_digest(PLAYER_GAME_COLUMNS))
+    return rows.select(*typed_columns(), "digest")
 
 
 def run_clean_box_scores(feed: DataFrame, corrections: DataFrame, players: DataFrame, output: str,
                          checkpoint: str, available_now: bool = True):
-    """Starts the clean-table stream into a Parquet file sink (exactly-once per batch)."""
-    return start_append(clean_box_score_stream(feed, corrections, players), output, checkpoint, available_now)
+    """Starts the clean-table stream; each batch appends the rows that had not arrived before."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_new_rows(batch, ROW_KEYS, output, batch_id)
+
+    listed = written(players.select("player_id").distinct(), "profiled-players")
+    return start_batches(clean_box_score_stream(feed, corrections, listed), write, checkpoint, available_now)
 
 
 def read_clean_box_scores(spark: SparkSession, output: str) -> DataFrame:
-    """The clean table written by the stream (only committed batches)."""
-    return spark.read.parquet(output).select(*PLAYER_GAME_COLUMNS)
+    """The clean table written by the stream (only finished batches)."""
+    return read_batches(spark, output).select(*PLAYER_GAME_COLUMNS)
 
 
-def season_sums_stream(feed: DataFrame, corrections: DataFrame, players: DataFrame,
-                       game_table: DataFrame, teams: DataFrame) -> DataFrame:
-    """Running per-group sums and row counts of the season statistics."""
-    rows = clean_box_score_stream(feed, corrections, players)
-    periods = game_table.select("game_id", "season", "season_type")
-    rows = rows.join(periods, "game_id", "left")
-    rows = rows.join(teams.select("team_id", "abbreviation"), "team_id", "left")
+def season_sums(rows: DataFrame, periods: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per group of the season statistics, the sums and the number of some clean rows."""
+    rows = rows.join(periods, "game_id", "left").join(teams, "team_id", "left")
     measures = {m: (leading_number("min") if m == "min" else F.col(m).cast("double")) for m in SEASON_MEASURES}
     return rows.groupBy(*SEASON_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -69,13 +81,24 @@ def season_stats_from_sums(sums: DataFrame) -> DataFrame:
 
 def run_season_stats(feed: DataFrame, corrections: DataFrame, players: DataFrame, game_table: DataFrame,
                      teams: DataFrame, output: str, checkpoint: str, available_now: bool = True):
-    """Starts the season-sums stream; changed groups are written per batch."""
-    return start_changes(season_sums_stream(feed, corrections, players, game_table, teams), output,
-                         checkpoint, available_now)
+    """Starts the season-sums stream; each batch appends what its new rows add to their groups.
+
+    The rows that have arrived are kept in the checkpoint folder, so that later copies add nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = write_new_rows(batch, ROW_KEYS, f"{checkpoint.rstrip('/')}/arrived", batch_id)
+        write_batch(season_sums(new, periods, abbreviations), output, batch_id)
+
+    listed = written(players.select("player_id").distinct(), "profiled-players")
+    periods = written(game_table.select("game_id", "season", "season_type"), "game-periods")
+    abbreviations = teams.select("team_id", "abbreviation")
+    return start_batches(clean_box_score_stream(feed, corrections, listed), write, checkpoint, available_now)
 
 
 def read_season_stats(spark: SparkSession, output: str) -> DataFrame:
-    return season_stats_from_sums(read_latest(spark, output, SEASON_KEYS))
+    """The season statistics of all rows that have arrived."""
+    totals = ["rows", *[f"sum_{m}" for m in SEASON_MEASURES]]
+    return season_stats_from_sums(read_batches(spark, output).groupBy(*SEASON_KEYS).agg(*[F.sum(c).alias(c) for c in totals]))
 
 
 def daily_points_stream(feed: DataFrame, games: DataFrame, allowance_days: int = 14) -> DataFrame:
