@@ -101,22 +101,33 @@ def read_season_stats(spark: SparkSession, output: str) -> DataFrame:
     return season_stats_from_sums(read_batches(spark, output).groupBy(*SEASON_KEYS).agg(*[F.sum(c).alias(c) for c in totals]))
 
 
-def daily_points_stream(feed: DataFrame, games: DataFrame, allowance_days: int = 14) -> DataFrame:
-    """Running rows and points per team and game date, counting rows within the allowance.
+def rows_on_time(feed: DataFrame, games: DataFrame, allowance_days: int = 14) -> DataFrame:
+    """The rows of known games that arrive within the allowance, with the game date and the points as a number."""
+    on_time = (epoch_seconds("ingested_at") - midnight_utc_seconds("game_date")) <= allowance_days * SECONDS_PER_DAY
+    rows = feed.withColumn("digest", row_digest([*BOX_SCORE_COLUMNS, "ingested_at"])).join(games, "game_id", "inner").where(on_time)
+    return rows.select(*ROW_KEYS, "team_id", "game_date", F.coalesce(leading_number("pts"), F.lit(0.0)).alias("points"))
+
+
+def run_daily_points(feed: DataFrame, games: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Starts the stream of rows and points per team and game date; each batch appends what its new rows add.
 
-    Rows of unknown games and rows that arrive more than ``allowance_days``
-    after the game date are dropped; exact copies count once (their state
-    expires with the arrival-time watermark).
+    Rows of unknown games and rows that arrive after the allowance are
+    dropped; exact copies count once, for which the rows that have arrived are
+    kept in the checkpoint folder.
     """
-    dates = feed_game_dates(games)
-    rows = feed.withWatermark("ingested_at", "1 day").dropDuplicates([*BOX_SCORE_COLUMNS, "ingested_at"])
-    rows = rows.join(dates, "game_id", "inner")
-    on_time = (epoch_seconds("ingested_at") - midnight_utc_seconds("game_date")) <= allowance_days * SECONDS_PER_DAY
-    rows = rows.where(on_time)
-    return rows.groupBy("team_id", "game_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.coalesce(leading_number("pts"), F.lit(0.0))).cast("bigint").alias("points"),
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = write_new_rows(batch, ROW_KEYS, f"{checkpoint.rstrip('/')}/arrived", batch_id)
+        write_batch(new.groupBy("team_id", "game_date").agg(F.count(F.lit(1)).alias("rows"), F.sum("points").alias("points")),
+                    output, batch_id)
+
+    dates = written(feed_game_dates(games), "game-dates")
+    return start_batches(rows_on_time(feed, dates), write, checkpoint, available_now)
+
+
+def read_daily_points(spark: SparkSession, output: str) -> DataFrame:
+    """``team_id, game_date, rows, points`` of all rows that have arrived."""
+    return read_batches(spark, output).groupBy("team_id", "game_date").agg(
+        F.sum("rows").alias("rows"), F.sum("points").cast("bigint").alias("points"))
 
 
 def hourly_ingest_stream(feed: DataFrame, games: DataFrame, late_hours: int = 48) -> DataFrame:

@@ -1,5 +1,6 @@
 """What batches of a stream leave behind when rows return, batches are repeated and writes stop part-way."""
 
+from hoopline.schemas import BOX_SCORE_COLUMNS
 from hoopline.session import fresh_path
 from hoopline.streaming import box_scores
 from hoopline.streaming.sinks import read_batches, read_latest, write_changes, write_new_rows
@@ -43,3 +44,13 @@ def test_the_latest_batch_of_a_key_counts(spark):
 def test_missing_values_change_the_digest(spark):
     rows = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
     assert rows.select(box_scores.row_digest(["x", "y"])).distinct().count() == 2
+
+
+def test_late_rows_and_rows_of_unknown_games_give_no_daily_points(spark):
+    feed = spark.createDataFrame([(1, 5, "20", "2021-01-02"), (1, 6, None, "2021-01-15"), (1, 7, "9", "2021-01-16"), (2, 5, "4", "2021-01-02")],
+                                 "game_id bigint, player_id bigint, pts string, ingested_at string")
+    feed = feed.selectExpr("*", "timestamp(ingested_at) as at").drop("ingested_at").withColumnRenamed("at", "ingested_at").selectExpr(
+        "*", *[f"cast(null as string) as {c}" for c in BOX_SCORE_COLUMNS if c not in ("game_id", "player_id", "pts")])
+    games = spark.sql("select 1L as game_id, date'2021-01-01' as game_date")
+    found = box_scores.rows_on_time(feed, games).collect()
+    assert sorted((r["player_id"], r["points"]) for r in found) == [(5, 20.0), (6, 0.0)]
