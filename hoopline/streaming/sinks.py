@@ -8,7 +8,8 @@ and never read.  So replays neither lose nor double anything.
 Results that change per key (running aggregates, latest versions) use
 :func:`write_changes`: a batch appends the changed key rows, and
 :func:`read_latest` resolves, per key, the row of the highest batch.  Rows
-that count once however often they arrive use :func:`write_new_rows`.
+that count once however often they arrive use :func:`write_new_rows`, and rows
+that are only appended go to Spark's file sink (:func:`start_append`).
 """
 
 from __future__ import annotations
@@ -66,9 +67,11 @@ def write_changes(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the highest batch."""
-    df = read_batches(spark, path)
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    """Per key, the row written by the highest batch; with a ``schema``, no rows if there was no batch."""
+    df = read_batches(spark, path) if schema is None else earlier_batches(spark, path)
+    if df is None:
+        return spark.createDataFrame([], schema)
     values = [c for c in df.columns if c not in (*keys, "batch")]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -108,3 +111,10 @@ def start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkp
 def start_changes(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Starts an update-mode query whose changed rows go to :func:`write_changes`."""
     return start_batches(df, write_changes(path), checkpoint, available_now, "update")
+
+
+def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts an append-mode query into a Parquet file sink, which another stream can read."""
+    writer = df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start(path)

@@ -41,6 +41,11 @@ def test_the_latest_batch_of_a_key_counts(spark):
     assert sorted((r["game_id"], r["pts"]) for r in read_latest(spark, path, ["game_id"]).collect()) == [(1, "4"), (2, "3")]
 
 
+def test_a_stream_without_batches_has_no_latest_rows(spark):
+    latest = read_latest(spark, fresh_path(spark, "rows"), ["game_id"], "game_id bigint, pts string")
+    assert latest.columns == ["game_id", "pts"] and latest.count() == 0
+
+
 def test_missing_values_change_the_digest(spark):
     rows = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
     assert rows.select(box_scores.row_digest(["x", "y"])).distinct().count() == 2
