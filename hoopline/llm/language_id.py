@@ -103,6 +103,31 @@ def fit_in_memory(texts: list[str], languages: list[str], k: int = 4) -> Languag
     return _model(idf, fitted)
 
 
+class LanguageMeans:
+    """Sums over any number of texts, taken in parts, that give a model with one centroid per language."""
+
+    def __init__(self, names: list[str]):
+        self.at = {name: i for i, name in enumerate(names)}
+        self.sums, self.held, self.total = np.zeros((len(names), SLOTS)), np.zeros(SLOTS), np.zeros(1)
+
+    def add(self, text: str | None, lang: str | None) -> None:
+        """Adds a text, unless it has no letters or is in none of the languages."""
+        if lang in self.at and (counts := gram_counts(text)) is not None:
+            self.sums[self.at[lang]] += vector(counts, np.ones(SLOTS))
+            self.held += counts > 0
+            self.total += 1
+
+    def arrays(self) -> list[np.ndarray]:
+        """What is to be added up over all parts."""
+        return [self.sums, self.held, self.total]
+
+    @staticmethod
+    def model(names: list[str], sums: np.ndarray, held: np.ndarray, total: np.ndarray) -> LanguageModel:
+        """The model of the added sums.  It trusts every text."""
+        idf = idf_of(held, int(total[0]))
+        return LanguageModel(idf, names, _unit(sums * idf), np.zeros(len(names)))
+
+
 def _model(idf: np.ndarray, fitted: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:
     names = [lang for lang, centroids, _ in fitted for _ in centroids]
     return LanguageModel(idf, names, np.concatenate([c for _, c, _ in fitted]) if fitted else np.zeros((0, SLOTS)),

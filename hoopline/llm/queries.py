@@ -127,7 +127,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel | None:
     """Learns from the labelled documents outside the held-out third."""
-    return toxicity.fit(documents, labels.where(~in_fold("doc_id", 3, 1)))
+    learnt = ~in_fold("doc_id", 3, 1)
+    return toxicity.fit(documents.where(learnt), labels.where(learnt))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,3 +56,15 @@ def test_nothing_is_learnt_from_an_empty_table_or_one_label(spark):
     assert toxicity.fit(documents, labels) is None
     assert toxicity.fit(documents.where("doc_id < 0"), labels) is None
     assert toxicity.fit(documents, labels.withColumn("toxic", F.expr("int(doc_id < 2)"))) is not None
+
+
+def test_words_of_few_texts_in_a_large_table_are_learnt(spark):
+    # Made-up words: each of 4000 occurs in six texts, those of even numbers in toxic ones.
+    def word(n):
+        return f"{n * 7919 % 100_003:05d}x"
+
+    rows = [(i, f"{word(i % 4000)} filler{i // 4000}", None, int(i % 2 == 0)) for i in range(24_000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    model = toxicity.fit(df.drop("toxic"), df.select("doc_id", "toxic"))
+    right = [(model.score(word(n))[0] >= toxicity.REJECT) == (n % 2 == 0) for n in range(0, 4000, 13)]
+    assert sum(right) >= 0.95 * len(right)
