@@ -3,8 +3,9 @@
 ``publish`` runs the whole warehouse build:
 
 1. the raw feeds are written unchanged as staging tables of this run;
-2. the six final tables are built from the staging tables and written to
-   run-private locations that no reader of the namespace sees;
+2. the six final tables are built from the staging tables, each later one from
+   those already written, and written to run-private locations that no reader
+   of the namespace sees;
 3. key, reference and column checks run on those written tables;
 4. only when no gating check finds a violation, one catalog write replaces
    the published versions of all six tables at once; otherwise the earlier
@@ -110,15 +111,16 @@ def publish(
     run_id = new_run_id()
     staged = load_staging(spark, raw, ns, run_id, progress)
     stage = {n: spark.read.parquet(e["location"]) for n, e in staged.items()}
-    built = FinalTables.build(stage["teams"], raw.seasons, stage["games"], stage["game_details"],
-                              raw.corrections, stage["player_ids"], raw.player_responses, as_of_year)
-
     written: dict[str, str] = {}
-    for name, df in built.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         written[name] = ns.write(df, FINAL, name, run_id)
         if progress:
             progress("written", name)
-    tables = FinalTables(**{n: spark.read.parquet(p) for n, p in written.items()})
+        return spark.read.parquet(written[name])
+
+    tables = FinalTables.build(stage["teams"], raw.seasons, stage["games"], stage["game_details"], raw.corrections,
+                               stage["player_ids"], raw.player_responses, as_of_year, write)
 
     keys = _violation_sums(key_violations(tables), "k")
     refs = _violation_sums(reference_violations(tables), "r")

@@ -6,6 +6,7 @@ check returns the violations, and a clean table contributes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -30,6 +31,14 @@ from hoopline.schemas import (
 from hoopline.sources.tables import RawInputs
 
 
+Keep = Callable[[str, DataFrame], DataFrame]
+
+
+def as_planned(name: str, table: DataFrame) -> DataFrame:
+    """Leaves a table unwritten."""
+    return table
+
+
 @dataclass
 class KeyedTables:
     """The five final tables that have keys; all that the key and reference checks need."""
@@ -46,15 +55,21 @@ class KeyedTables:
     @classmethod
     def build(cls, teams: DataFrame, seasons: DataFrame, games: DataFrame, details: DataFrame,
               corrections: DataFrame, player_ids: DataFrame, responses: DataFrame,
-              as_of_year: int = DEFAULT_AS_OF_YEAR) -> Self:
-        players = build_players(player_ids, responses, as_of_year)
-        return cls(teams=clean_teams(teams), seasons=seasons, players=players, games=build_games(games, seasons),
-                   player_game_stats=build_player_games(details, corrections, players))
+              as_of_year: int = DEFAULT_AS_OF_YEAR, keep: Keep = as_planned) -> Self:
+        """Hands every table to ``keep`` by name and builds the later ones from what that returns.
+
+        A ``keep`` that writes a table and reads it back saves building it again for each table that needs it.
+        """
+        teams, seasons = keep("teams", clean_teams(teams)), keep("seasons", seasons)
+        players = keep("players", build_players(player_ids, responses, as_of_year))
+        return cls(teams=teams, seasons=seasons, players=players,
+                   games=keep("games", build_games(games, seasons)),
+                   player_game_stats=keep("player_game_stats", build_player_games(details, corrections, players)))
 
     @classmethod
-    def from_raw(cls, raw: RawInputs, as_of_year: int = DEFAULT_AS_OF_YEAR) -> Self:
+    def from_raw(cls, raw: RawInputs, as_of_year: int = DEFAULT_AS_OF_YEAR, keep: Keep = as_planned) -> Self:
         return cls.build(raw.teams, raw.seasons, raw.games, raw.game_details, raw.corrections,
-                         raw.player_ids, raw.player_responses, as_of_year)
+                         raw.player_ids, raw.player_responses, as_of_year, keep)
 
 
 @dataclass
@@ -67,9 +82,12 @@ class FinalTables(KeyedTables):
         return [(n, self.get(n)) for n in FINAL_TABLES]
 
     @classmethod
-    def build(cls, *inputs: DataFrame | int, **named: DataFrame | int) -> Self:
-        keyed = KeyedTables.build(*inputs, **named)
-        return cls(**vars(keyed), season_stats=season_stats(keyed.player_game_stats, keyed.games, keyed.teams))
+    def build(cls, teams: DataFrame, seasons: DataFrame, games: DataFrame, details: DataFrame,
+              corrections: DataFrame, player_ids: DataFrame, responses: DataFrame,
+              as_of_year: int = DEFAULT_AS_OF_YEAR, keep: Keep = as_planned) -> Self:
+        keyed = KeyedTables.build(teams, seasons, games, details, corrections, player_ids, responses, as_of_year, keep)
+        stats = season_stats(keyed.player_game_stats, keyed.games, keyed.teams)
+        return cls(**vars(keyed), season_stats=keep("season_stats", stats))
 
 
 def _union(dfs: list[DataFrame]) -> DataFrame:

@@ -7,10 +7,11 @@ from pathlib import Path
 
 from hoopline.plans import publish
 from hoopline.plans.publish import publish_all_tables
-from hoopline.schemas import BOX_SCORE_COLUMNS, GAME_COLUMNS, TEAM_COLUMNS
+from hoopline.plans.validation import FinalTables
+from hoopline.schemas import BOX_SCORE_COLUMNS, FINAL_TABLES, GAME_COLUMNS, TEAM_COLUMNS
 from hoopline.sources import namespace
 from hoopline.sources.namespace import Namespace
-from hoopline.sources.tables import RAW_SCHEMAS
+from hoopline.sources.tables import RAW_SCHEMAS, RawInputs
 
 UTC = datetime.timezone.utc
 
@@ -139,3 +140,20 @@ def test_staging_counts_every_row_of_each_feed(spark):
     assert counts == {"teams": 2, "games": 1, "game_details": 6, "player_ids": 8}
     staged = Namespace(spark, warehouse).read("staging_player_ids")
     assert sorted(r["player_id"] for r in staged.collect()) == [10] * 4 + [20] * 4
+
+
+def test_later_tables_are_built_from_those_already_written(spark):
+    source, kept = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_raw(spark, source)
+    reads = {}
+
+    def write(name, table):
+        reads[name] = {Path(f).parent.name for f in table.inputFiles()}
+        table.write.parquet(f"{kept}/{name}")
+        return spark.read.parquet(f"{kept}/{name}")
+
+    tables = FinalTables.from_raw(RawInputs(spark, source), keep=write)
+    assert list(reads) == FINAL_TABLES
+    assert reads["season_stats"] == {"player_game_stats", "games", "teams"}
+    assert "players" in reads["player_game_stats"] and "player_responses.parquet" not in reads["player_game_stats"]
+    assert tables.season_stats.count() == 2
